@@ -1,0 +1,25 @@
+"""Join sizing.
+
+No broadcast is hinted by hand. Dimensions (registry, requests, months) are
+broadcast by Spark's planner only while their measured size is under
+``spark.sql.autoBroadcastJoinThreshold``; with adaptive execution the same
+check is repeated at run time on the actual shuffle output, and a join whose
+side grows past it stays a sort-merge join, with skewed partitions split
+(``spark.sql.adaptive.skewJoin.enabled``). ``recommended_conf`` lists the
+settings the jobs are designed for.
+"""
+
+from __future__ import annotations
+
+# Session settings the jobs rely on; none is required for correctness.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def recommended_conf() -> dict[str, str]:
+    return dict(RECOMMENDED_CONF)
