@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import iso_seconds, null_if_na_token, plain_number, strip_space
+from tallyline.functions.text import (
+    iso_seconds,
+    iso_seconds_offset,
+    null_if_na_token,
+    plain_number,
+    strip_space,
+)
 from tallyline.operators.headers import STANDARD_COLUMNS, position_column
 
 # Region spellings recoded after stripping (exact text).
@@ -25,12 +31,11 @@ FILE_COLUMNS = ["load_month", "source_file", "file_id"]
 def conform_records(records: DataFrame, loaded: DataFrame) -> DataFrame:
     """One row per record of a loaded file, cells placed by the file's header.
 
-    ``loaded`` is the loaded-file frame from file status (it has the header
-    positions and ``requested_at``). Output keeps ``requested_at`` so later
-    steps can stamp load times; ``row_ref`` is the record position.
+    ``loaded`` has one row per loaded file version with its header
+    positions; ``row_ref`` is the record position.
     """
     positions = [position_column(c) for c in STANDARD_COLUMNS]
-    files = loaded.select(*FILE_COLUMNS, "requested_at", *positions)
+    files = loaded.select(*FILE_COLUMNS, *positions)
     joined = records.join(files, "file_id", "inner")
     cells = F.col("cells")
     out = [F.col(c) for c in FILE_COLUMNS] + [F.col("record_no").alias("row_ref")]
@@ -38,14 +43,15 @@ def conform_records(records: DataFrame, loaded: DataFrame) -> DataFrame:
         pos = F.col(position_column(name))
         cell = F.when(pos > 0, F.try_element_at(cells, pos))
         out.append(null_if_na_token(cell).alias(name))
-    return joined.select(*out, "requested_at")
+    return joined.select(*out)
 
 
 def standardize_values(conformed: DataFrame) -> DataFrame:
-    """Region trim and recode, date separators, numeric values and lineage.
+    """Region trim and recode, date separators and numeric values.
 
     Columns: load_month, source_file, file_id, row_ref, the eight standard
-    columns (value as double), loaded_at, requested_at.
+    columns (value as double). The load time is stamped per request later
+    (``stamp_rows``), so one standardization serves every request.
     """
     region = strip_space(F.col("region"))
     recode = F.create_map(*[F.lit(x) for kv in REGION_RECODES.items() for x in kv])
@@ -54,7 +60,22 @@ def standardize_values(conformed: DataFrame) -> DataFrame:
             "region": F.coalesce(F.try_element_at(recode, region), region),
             "submitted_on": F.translate(F.col("submitted_on"), "/", "-"),
             "value": plain_number(F.col("value")),
+        }
+    )
+
+
+def stamp_rows(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Attach each row's load request and its time stamps.
+
+    ``loads`` maps file_id to the request that loads it (``effective_run_id``,
+    ``requested_at``); a file loaded by several requests yields one row per
+    request. Adds ``loaded_at`` and ``created_at``.
+    """
+    stamps = loads.select("file_id", "effective_run_id", "requested_at")
+    return rows.join(stamps, "file_id", "inner").withColumns(
+        {
             "loaded_at": iso_seconds(F.col("requested_at")),
+            "created_at": iso_seconds_offset(F.col("requested_at")),
         }
     )
 

@@ -70,7 +70,7 @@ def with_header_map(files: DataFrame) -> DataFrame:
     cols = {
         "missing": F.filter(
             F.array(*[F.lit(c) for c in STANDARD_COLUMNS]),
-            lambda c: ~F.array_contains(F.col("mapped"), c),
+            lambda c: F.array_position(F.col("mapped"), c) == F.lit(0),
         ),
         "ignored": F.transform(
             F.filter(pairs, lambda p: p["std"].isNull()), lambda p: p["cell"]

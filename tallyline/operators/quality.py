@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import ISO_DATE_SHAPE, blank, decimal_text, iso_seconds_offset
+from tallyline.functions.text import ISO_DATE_SHAPE, blank, decimal_text
 from tallyline.operators.quantiles import exact_quantiles
 
 ERROR = "error"
@@ -177,8 +177,7 @@ def annotate(std: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach the list of fired rules to every standardized row.
 
     Adds ``issues`` (array of structs rule_no, field, issue, severity),
-    ``has_error``, ``has_warning`` and ``created_at``; keeps the
-    standardized columns.
+    ``has_error`` and ``has_warning``; keeps the standardized columns.
     """
     ctx = with_context(std, registry, {"codes", "first_ref", "fence"})
     all_rules = rules()
@@ -194,7 +193,6 @@ def annotate(std: DataFrame, registry: DataFrame) -> DataFrame:
         F.array_compact(F.array(*[_issue(r) for r in all_rules])).alias("issues"),
         has_error.alias("has_error"),
         has_warning.alias("has_warning"),
-        iso_seconds_offset(F.col("requested_at")).alias("created_at"),
     )
 
 

@@ -41,7 +41,7 @@ def conform_records(spark: SparkSession, tables: str) -> DataFrame:
 def standardize_values(spark: SparkSession, tables: str) -> DataFrame:
     """Conformed rows with region recode, date separators, numeric values, load time."""
     lay = Layers(read_inputs(spark, tables))
-    return lay.standardized.select(*STANDARDIZED_COLUMNS)
+    return lay.raw_rows.select(*STANDARDIZED_COLUMNS)
 
 
 def raw_submissions(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,14 +50,19 @@ class Layers:
 
     @cached_property
     def loaded_files(self) -> DataFrame:
-        """The per-file load plan, checkpointed: one row per loaded file, so
-        small next to the records, and read by every later step."""
+        """The per-file load plan, checkpointed: one row per (request, loaded
+        file), small next to the records and read by every later step."""
         cols = [c for c in self.file_status.columns if c not in ("header", "stripped", "mapped")]
         return checkpointed(requests.loaded_files(self.file_status).select(*cols))
 
+    @cached_property
+    def load_versions(self) -> DataFrame:
+        """Each loaded file version once, whatever the number of requests loading it."""
+        return self.loaded_files.dropDuplicates(["file_id"])
+
     @cached_property
     def conformed(self) -> DataFrame:
-        return conform.conform_records(self.inputs.records, self.loaded_files)
+        return conform.conform_records(self.inputs.records, self.load_versions)
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -66,9 +71,15 @@ class Layers:
         return conform.standardize_values(self.conformed).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
-    def annotated(self) -> DataFrame:
+    def annotated_rows(self) -> DataFrame:
+        """Standardized rows with their fired rules (independent of request time)."""
         return quality.annotate(self.standardized, self.inputs.registry)
 
+    @cached_property
+    def annotated(self) -> DataFrame:
+        """Annotated rows stamped with the load request that reads them."""
+        return conform.stamp_rows(self.annotated_rows, self.loaded_files)
+
     @cached_property
     def id_offsets(self) -> DataFrame:
         return ids.file_offsets(self.inputs.files, self.inputs.records)
@@ -79,11 +90,11 @@ class Layers:
     @cached_property
     def raw_rows(self) -> DataFrame:
         """Raw layer without ids (cheaper for counts and rollups)."""
-        return self.standardized
+        return conform.stamp_rows(self.standardized, self.loaded_files)
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.with_ids(self.standardized).select(*RAW_COLUMNS)
+        return self.with_ids(self.raw_rows).select(*RAW_COLUMNS)
 
     @cached_property
     def clean_rows(self) -> DataFrame:
