@@ -184,3 +184,18 @@ def registry_coverage(clean: DataFrame, registry: DataFrame, requests: DataFrame
         F.coalesce(F.col("teams"), F.lit(0)).cast("bigint").alias("teams"),
         (F.coalesce(F.col("clean_rows"), F.lit(0)) > F.lit(0)).alias("reported"),
     )
+
+
+def restate_gold(clean: DataFrame, registry: DataFrame) -> DataFrame:
+    """Gold recomputed from already accepted rows against a changed registry.
+
+    Rows are not revalidated: a code no longer registered keeps its gold cells
+    with NULL baseline, target and progress and is marked ``retired``; the
+    national views (inner join to the registry) then leave it out.
+    """
+    codes = registry.select("indicator_code").distinct().withColumn("_registered", F.lit(True))
+    return (
+        gold_mart(clean, registry)
+        .join(codes, "indicator_code", "left")
+        .select(*GOLD_COLUMNS, F.col("_registered").isNull().alias("retired"))
+    )

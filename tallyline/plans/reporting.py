@@ -159,3 +159,10 @@ def contract_violations(spark: SparkSession, tables: str) -> DataFrame:
 
 def registry_snapshot_frame(registry: DataFrame) -> DataFrame:
     return registry.select(*REGISTRY_COLUMNS)
+
+
+def registry_restatement_for(spark: SparkSession, tables: str, changed_registry: DataFrame) -> DataFrame:
+    """Gold restated under ``changed_registry`` from the clean rows accepted under the
+    original registry (not revalidated), with a ``retired`` flag per code."""
+    clean = Layers(read_inputs(spark, tables)).clean_rows
+    return marts.restate_gold(clean, changed_registry)
