@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space in the Unicode sense, plus the ASCII file, group,
-# record and unit separators (0x1c-0x1f), which Python's str.strip also removes.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space in the Unicode sense (tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic
+# space), plus the ASCII file, group, record and unit separators 0x1c-0x1f,
+# which Python's str.strip also removes.
+SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Cell texts that spreadsheet tools read as "no value"; an exact match becomes NULL.
 NA_TOKENS = [
@@ -28,8 +35,12 @@ ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(col, EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    every cell.
+    """
+    return F.trim(col, F.lit(SPACE_CHARS))
 
 
 def null_if_na_token(col: Column) -> Column:

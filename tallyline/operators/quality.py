@@ -181,16 +181,30 @@ def annotate(std: DataFrame, registry: DataFrame) -> DataFrame:
     """
     ctx = with_context(std, registry, {"codes", "first_ref", "fence"})
     all_rules = rules()
+    # Evaluate every predicate once; the issue list and the two flags reuse them.
+    flagged = ctx.select(
+        "*", *[r.fires.alias(f"_fires_{r.order}") for r in all_rules]
+    )
+    fired = {r.order: F.col(f"_fires_{r.order}") for r in all_rules}
     has_error = F.lit(False)
     has_warning = F.lit(False)
     for r in all_rules:
         if r.severity == ERROR:
-            has_error = has_error | r.fires
+            has_error = has_error | fired[r.order]
         else:
-            has_warning = has_warning | r.fires
-    return ctx.select(
+            has_warning = has_warning | fired[r.order]
+    issues = [
+        F.when(fired[r.order], F.struct(
+            F.lit(r.order).alias("rule_no"),
+            F.lit(r.field).alias("field"),
+            r.message.alias("issue"),
+            F.lit(r.severity).alias("severity"),
+        ))
+        for r in all_rules
+    ]
+    return flagged.select(
         *std.columns,
-        F.array_compact(F.array(*[_issue(r) for r in all_rules])).alias("issues"),
+        F.array_compact(F.array(*issues)).alias("issues"),
         has_error.alias("has_error"),
         has_warning.alias("has_warning"),
     )

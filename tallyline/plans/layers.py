@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from tallyline.functions.lineage import checkpointed
 from tallyline.operators import conform, ids, marts, quality, requests
 from tallyline.sources.tables import Inputs
 
@@ -34,9 +33,12 @@ class Layers:
     ``chosen`` defaults to each month's effective (latest) request.
     """
 
-    def __init__(self, inputs: Inputs, chosen: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, chosen: DataFrame | None = None,
+                 one_request_per_month: bool | None = None):
         self.inputs = inputs
         self._chosen = chosen
+        # With at most one chosen request per month every file is loaded once.
+        self._single = chosen is None if one_request_per_month is None else one_request_per_month
 
     @cached_property
     def chosen_requests(self) -> DataFrame:
@@ -50,14 +52,20 @@ class Layers:
 
     @cached_property
     def loaded_files(self) -> DataFrame:
-        """The per-file load plan, checkpointed: one row per (request, loaded
-        file), small next to the records and read by every later step."""
+        """The per-file load plan: one row per (request, loaded file), small next
+        to the records and read by every later step, so it is persisted."""
         cols = [c for c in self.file_status.columns if c not in ("header", "stripped", "mapped")]
-        return checkpointed(requests.loaded_files(self.file_status).select(*cols))
+        return (
+            requests.loaded_files(self.file_status)
+            .select(*cols)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
 
     @cached_property
     def load_versions(self) -> DataFrame:
         """Each loaded file version once, whatever the number of requests loading it."""
+        if self._single:
+            return self.loaded_files
         return self.loaded_files.dropDuplicates(["file_id"])
 
     @cached_property
@@ -66,14 +74,18 @@ class Layers:
 
     @cached_property
     def standardized(self) -> DataFrame:
-        """Standardized rows, persisted: the rule context (duplicates, fences,
-        registry) and the row projection all read them within one plan."""
-        return conform.standardize_values(self.conformed).persist(StorageLevel.MEMORY_AND_DISK)
+        return conform.standardize_values(self.conformed)
+
+    @cached_property
+    def standardized_shared(self) -> DataFrame:
+        """Standardized rows, persisted for plans that read them several times
+        (the rule context: duplicates, fences, registry, and the rows)."""
+        return self.standardized.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def annotated_rows(self) -> DataFrame:
         """Standardized rows with their fired rules (independent of request time)."""
-        return quality.annotate(self.standardized, self.inputs.registry)
+        return quality.annotate(self.standardized_shared, self.inputs.registry)
 
     @cached_property
     def annotated(self) -> DataFrame:

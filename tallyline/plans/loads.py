@@ -327,7 +327,7 @@ def gold_month_merge(spark: SparkSession, tables: str, store_root: str | None =
     """
     inp = read_inputs(spark, tables)
     store = _store(spark, store_root)
-    first = Layers(inp, chosen=requests.first_requests(inp.requests))
+    first = Layers(inp, chosen=requests.first_requests(inp.requests), one_request_per_month=True)
     latest = Layers(inp)
     store.overwrite(marts.gold_mart(first.clean_rows, inp.registry), "gold_indicator_mart",
                     partition_by="report_month")

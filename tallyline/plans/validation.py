@@ -13,7 +13,10 @@ from tallyline.sources.tables import read_inputs
 
 def _rule(spark: SparkSession, tables: str, *names: str) -> DataFrame:
     inp = read_inputs(spark, tables)
-    return quality.rule_issues(Layers(inp).standardized, inp.registry, list(names))
+    lay = Layers(inp)
+    needs_context = any(n in ("unknown_indicator", "duplicate", "outlier") for n in names)
+    rows = lay.standardized_shared if needs_context else lay.standardized
+    return quality.rule_issues(rows, inp.registry, list(names))
 
 
 def dq_required(spark: SparkSession, tables: str) -> DataFrame:
