@@ -1,9 +1,8 @@
-"""Cutting lineage with reliable checkpoints.
+"""The shared checkpoint folder of a session.
 
-Small intermediate tables that many later steps read (the per-file load
-plan) are checkpointed to the cluster's shared checkpoint folder. That keeps
-later query plans short and lets a lost executor's work be re-read instead
-of recomputed.
+Jobs that write scratch tables (stored layers without an explicit root,
+stream checkpoints) place them under the cluster's shared checkpoint folder,
+never on a machine-local path.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -33,9 +32,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="tallyline-checkpoints-", dir=os.environ.get("TMPDIR"))
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and return the cut frame."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

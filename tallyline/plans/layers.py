@@ -68,9 +68,23 @@ class Layers:
             return self.loaded_files
         return self.loaded_files.dropDuplicates(["file_id"])
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """The record table, spread over the cluster when its scan is narrower
+        than the cluster (a few large row groups); a wide scan is left as is.
+
+        Spreading hashes (file_id, record_no), which is deterministic on retry
+        and splits even one huge file evenly.
+        """
+        recs = self.inputs.records
+        cores = recs.sparkSession.sparkContext.defaultParallelism
+        if recs.rdd.getNumPartitions() < cores:
+            recs = recs.repartition(cores, "file_id", "record_no")
+        return recs
+
     @cached_property
     def conformed(self) -> DataFrame:
-        return conform.conform_records(self.inputs.records, self.load_versions)
+        return conform.conform_records(self.records, self.load_versions)
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -84,8 +98,11 @@ class Layers:
 
     @cached_property
     def annotated_rows(self) -> DataFrame:
-        """Standardized rows with their fired rules (independent of request time)."""
-        return quality.annotate(self.standardized_shared, self.inputs.registry)
+        """Standardized rows with their fired rules (independent of request time),
+        persisted: clean rows, the exception log and the rollups all read them."""
+        return quality.annotate(self.standardized_shared, self.inputs.registry).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     @cached_property
     def annotated(self) -> DataFrame:
