@@ -6,10 +6,10 @@ the values at floor and ceil of it.
 
 Rather than gathering a group's raw values (Spark's ``percentile`` keeps a hash
 map of them in memory), the values are first reduced to ``(group, value,
-count)`` by a partial aggregate, then ranked with a running count over the
-group's distinct values. The ranking is a sort-based window that spills to
-disk; repeated values, the common case for counts, cost nothing extra. The
-four order statistics are then picked out by a grouped conditional aggregate.
+count)`` by a partial aggregate, then ranked with running counts over value
+ranges of each group (see ``exact_quantiles``), so even a group holding a
+large share of all rows is ranked by many tasks. The order statistics are
+then picked out by a grouped conditional aggregate.
 """
 
 from __future__ import annotations
@@ -20,12 +20,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Number of value ranges each group's distinct values are cut into for ranking.
+RANK_RANGES = 32
+
+
 def exact_quantiles(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: dict[str, float]
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    probs: dict[str, float],
+    ranges: int = RANK_RANGES,
 ) -> DataFrame:
     """One row per group with a non-NULL value: group columns, ``n`` and one column per prob.
 
     ``probs`` maps output column names to probabilities in [0, 1].
+
+    Ranking is split so that no group is ordered in one task: a quantile
+    sketch per group gives ``ranges - 1`` cut points over the group's distinct
+    values; each (group, range) ranks its own values, and each range's first
+    rank is the running total of the earlier ranges' counts (at most
+    ``ranges`` rows per group). The result is exact; the sketch only decides
+    where the cuts fall.
     """
     group_cols = list(group_cols)
     counted = (
@@ -33,23 +48,39 @@ def exact_quantiles(
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    upto = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
+    fractions = [i / ranges for i in range(1, ranges)]
+    cuts = counted.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, fractions, 1000).alias("_cuts")
+    )
+    ranged = counted.join(cuts, group_cols, "inner").withColumn(
+        "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col(value_col)))
+    ).drop("_cuts")
+    block = [*group_cols, "_range"]
+    upto = Window.partitionBy(*block).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    local = ranged.withColumn("_upto", F.sum("_c").over(upto))
+    sizes = ranged.groupBy(*block).agg(F.sum("_c").alias("_size"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     whole = Window.partitionBy(*group_cols)
+    offsets = sizes.select(
+        *block,
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(whole).alias("n"),
+    )
     ranked = (
-        counted.withColumn("_hi", F.sum("_c").over(upto) - F.lit(1))
+        local.join(offsets, block, "inner")
+        .withColumn("_hi", F.col("_offset") + F.col("_upto") - F.lit(1))
         .withColumn("_lo", F.col("_hi") - F.col("_c") + F.lit(1))
-        .withColumn("n", F.sum("_c").over(whole))
     )
     aggs = [F.first("n").alias("n")]
-    picks = []
     for name, q in probs.items():
         pos = F.lit(q) * (F.col("n") - F.lit(1)).cast("double")
         for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("_lo") <= idx) & (idx <= F.col("_hi"))
             aggs.append(F.max(F.when(hit, F.col(value_col))).alias(f"_{name}_{side}"))
-        picks.append(name)
     stats = ranked.groupBy(*group_cols).agg(*aggs)
     out = [F.col(c) for c in group_cols] + [F.col("n").cast("bigint").alias("n")]
     for name, q in probs.items():
