@@ -65,3 +65,54 @@ def write_edge_tables(spark: SparkSession, folder: str) -> str:
         "run_id bigint, load_month string, requested_at timestamp, trigger string",
     ).write.parquet(f"{folder}/load_requests.parquet")
     return folder
+
+
+def write_version_tables(spark: SparkSession, folder: str) -> str:
+    """Input tables with file versions, late and unreadable files and several requests.
+
+    All made up for the tests. Month 2025-12 has: version 1 of T1's file
+    (received before the first request), version 2 (between the requests), an
+    identical re-upload of version 2 (also before the second request), a
+    workbook on another sheet, a header naming the month twice, and a file
+    received after the last request. Month 2025-10 has a file but no request;
+    month 2026-01 is requested without files.
+    """
+    def ts(day, hour=9):
+        return dt.datetime(2026, 1, day, hour, 0, 0, tzinfo=dt.timezone.utc)
+
+    name = "T1_submission_2025-12.csv"
+    files = [
+        (1, "2025-12", name, "csv", None, HEADER, ts(3)),
+        (2, "2025-12", name, "csv", None, HEADER, ts(8)),
+        (3, "2025-12", name, "csv", None, HEADER, ts(9)),
+        (4, "2025-12", "T2_submission_2025-12.xlsx", "xlsx", "Sheet1", HEADER, ts(4)),
+        (5, "2025-12", "T3_submission_2025-12.csv", "csv", None, HEADER + ["report_month"], ts(4)),
+        (6, "2025-12", "T4_submission_2025-12.csv", "csv", None, HEADER, ts(25)),
+        (7, "2025-10", "T5_submission_2025-10.csv", "csv", None, HEADER, ts(2)),
+    ]
+    spark.createDataFrame(
+        files,
+        "file_id bigint, load_month string, source_file string, file_format string, "
+        "sheet_name string, header array<string>, received_at timestamp",
+    ).write.parquet(f"{folder}/submission_files.parquet")
+    second = [r[:6] + ["20", r[7], "v2"] for r in ROWS[:6]]
+    records = (
+        [(1, i, r) for i, r in enumerate(ROWS)]
+        + [(2, i, r) for i, r in enumerate(second)]
+        + [(3, i, r) for i, r in enumerate(second)]
+        + [(f, i, r) for f in (4, 5, 6, 7) for i, r in enumerate(ROWS[:3])]
+    )
+    spark.createDataFrame(records, "file_id bigint, record_no bigint, cells array<string>").write.parquet(
+        f"{folder}/submission_records.parquet")
+    spark.createDataFrame(
+        [(c, n, None, "count", "region", "test", 0.0, t, "monthly", "Unit") for c, n, t in REGISTRY],
+        "indicator_code string, indicator_name string, definition string, unit string, "
+        "disagg_required string, data_source string, baseline double, target double, "
+        "frequency string, owner string",
+    ).write.parquet(f"{folder}/indicator_registry.parquet")
+    spark.createDataFrame(
+        [(10, "2025-12", ts(6), "schedule"), (11, "2025-12", ts(20), "manual"),
+         (12, "2026-01", ts(21), "schedule")],
+        "run_id bigint, load_month string, requested_at timestamp, trigger string",
+    ).write.parquet(f"{folder}/load_requests.parquet")
+    return folder
