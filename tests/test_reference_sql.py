@@ -73,3 +73,17 @@ def test_approximate_intake_is_close(spark, sf001):
         assert r.raw_rows == e.raw_rows
         for c in ("teams_reporting", "files_received"):
             assert abs(r[c] - e[c]) <= 0.05 * e[c]
+
+
+ODD_CHECKS = ["file_status", "dq_exceptions", "gold_mart", "national_summary", "top_indicators",
+              "registry_coverage", "intake_stats"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_odd_tables_match_reference(spark, name):
+    # The odd table set nulls optional fields (sheet names, registry targets and names).
+    tables = frames.data_dir("odd")
+    df = JOBS[name](spark, tables)
+    got = frames.spark_rows(df, df.columns)
+    want = frames.duck_rows(frames.duck(tables), expected_sql(name), df.columns)
+    assert got == want, frames.diff(got, want)
