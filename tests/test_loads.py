@@ -3,6 +3,7 @@ broken registry stops the load before anything is written."""
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -36,7 +37,16 @@ def test_monthly_load_is_repeatable_and_matches_queries(spark, edge, scratch):
     want = frames.spark_rows(clean, sorted(clean.columns))
     assert stored(spark, root, "clean_submissions") == want
     report = os.path.join(root, "reports", "exceptions_2025-12.csv")
-    assert any(name.endswith(".csv") for name in os.listdir(report))
+    parts = sorted(name for name in os.listdir(report) if name.endswith(".csv"))
+    assert len(parts) == 1
+    with open(os.path.join(report, parts[0]), newline="", encoding="utf-8") as fh:
+        written = list(csv.reader(fh))
+    assert written[0] == ["report_month", "team", "indicator_code", "field", "issue", "severity",
+                          "source_file", "row_ref", "created_at"]
+    expected = loads.exceptions_report(spark, edge).orderBy("ord").collect()
+    assert [r[:9] for r in written[1:]] == [
+        [("" if r[c] is None else r[c]) for c in written[0]] for r in expected
+    ]
 
 
 def test_interrupted_load_finishes_on_rerun(spark, edge, scratch):

@@ -63,3 +63,14 @@ def test_gold_month_merge_equals_gold(spark, versions, scratch):
     cols = gold.columns
     assert frames.spark_rows(merged, cols) == frames.spark_rows(gold, cols)
     assert gold.where(F.col("report_month") == "2025-12").count() > 0
+
+
+def test_brief_for_a_month_without_rows(spark, versions):
+    lines = {(r.report_month, r.section, r.line_no): r.text
+             for r in reporting.monthly_brief(spark, versions).collect()}
+    assert lines[("2026-01", "intake", 1)] == "Teams reporting: 0 | Files received: 0"
+    assert lines[("2026-01", "intake", 2)] == "Rows loaded — Raw: 0 | Clean: 0"
+    assert lines[("2026-01", "quality", 1)] == "No exceptions recorded for this month."
+    assert lines[("2026-01", "results", 1)] == "Top indicators by progress-to-target:"
+    assert lines[("2026-01", "results", 2)] == "No summary rows available."
+    assert not any(k[0] == "2026-01" and k[1] == "quality" and k[2] > 1 for k in lines)
