@@ -69,3 +69,17 @@ def test_bad_registry_fails_before_writing(spark, edge, scratch):
     with pytest.raises(loads.RegistryKeyError):
         loads.full_refresh(spark, bad, root)
     assert not os.path.exists(root)
+
+
+def test_views_answer_parameterized_sql(spark, edge, scratch):
+    from tallyline.plans.views import register_views
+
+    root = os.path.join(scratch, "views")
+    loads.monthly_load(spark, edge, root).collect()
+    names = register_views(spark, root)
+    assert "vw_indicator_summary_national" in names
+    got = spark.sql(
+        "SELECT indicator_code, progress_to_target FROM vw_indicator_summary_national "
+        "WHERE report_month = :m AND indicator_code = :c", args={"m": "2025-12", "c": "IND_5"},
+    ).collect()
+    assert [(r.indicator_code, r.progress_to_target) for r in got] == [("IND_5", 0.0713)]
