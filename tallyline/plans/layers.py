@@ -40,6 +40,20 @@ class Layers:
         # With at most one chosen request per month every file is loaded once.
         self._single = chosen is None if one_request_per_month is None else one_request_per_month
 
+    # Frames this object persists; ``release`` drops them.
+    _PERSISTED = ("loaded_files", "standardized_shared", "annotated_rows")
+
+    def release(self) -> None:
+        """Unpersist the frames this load persisted (only those already built)."""
+        for name in self._PERSISTED:
+            df = self.__dict__.pop(name, None)
+            if df is not None:
+                df.unpersist()
+        for name in ("load_versions", "conformed", "standardized", "annotated", "raw_rows",
+                     "raw", "clean_rows", "clean", "exceptions_full", "exceptions",
+                     "exception_ids", "gold", "national_summary", "late_flags", "dq_monthly"):
+            self.__dict__.pop(name, None)
+
     @cached_property
     def chosen_requests(self) -> DataFrame:
         if self._chosen is not None:

@@ -161,8 +161,10 @@ def run_monthly_load(spark: SparkSession, inp: Inputs, store: Store) -> DataFram
     _write_month_layers(store, lay, annotated, months)
     _refresh_gold_and_brief(store, inp)
     write_exception_reports(store, quality.exceptions(annotated), months)
-    summary = load_summary(store, lay, status)
-    return summary.select(*SUMMARY_COLUMNS)
+    summary = load_summary(store, lay, status).select(*SUMMARY_COLUMNS)
+    annotated.unpersist()
+    lay.release()
+    return summary
 
 
 def monthly_load(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
@@ -245,6 +247,8 @@ def replay_load_requests(spark: SparkSession, tables: str, store_root: str | Non
         wave_rows = annotated.where(F.col("effective_run_id").isin(runs))
         _write_month_layers(store, lay, wave_rows, months)
     _refresh_gold_and_brief(store, inp)
+    annotated.unpersist()
+    lay.release()
     loaded = F.col("status") == F.lit("loaded")
     return result.select(
         "run_id",
