@@ -22,6 +22,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     if not session.sparkContext.getCheckpointDir():
@@ -30,6 +31,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def _drop_cached_frames(spark):
+    """Each job persists its shared intermediate frames; drop them between tests."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture()
 def scratch():
     """A fresh folder for one test's files."""
