@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 # Words remembered per worker (about 200 bytes each); beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_300_000
 # Longer words are encoded but not remembered.
 REMEMBERED_CHARS = 40
 
@@ -64,7 +65,9 @@ class WordEncoder:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or r"(?!)")
         self._known: dict[str, bytes] = {}
+        self._starts: dict[str, bytes] = {}
         self._ends = {c: self._encode([c])[0] for c in ",."}
+        self._ignores_case = self._encode([" The"]) == self._encode([" the"])
         self._bytes: np.ndarray | None = None
 
     def ids(self, text: str) -> bytes:
@@ -83,8 +86,13 @@ class WordEncoder:
             return b""
         first, *words = text.replace("\n", " \n").split(" ")
         known = self._known
+        start = self._starts.get(first)
+        if start is None:
+            start = self._encode([first])[0]
+            if len(first) <= REMEMBERED_CHARS and len(self._starts) < REMEMBERED_WORDS // 10:
+                self._starts[first] = start
         try:
-            return self._encode([first])[0] + b"".join([known[w] for w in words])
+            return start + b"".join([known[w] for w in words])
         except KeyError:
             pass
         if len(known) > REMEMBERED_WORDS:
@@ -93,7 +101,7 @@ class WordEncoder:
         if not first or first[-1].isspace() or not all(map(_PLAIN_WORD.fullmatch, new)):
             return b"".join(self._encode(_WORD_START.split(text)))
         found = self._encode_words(new)
-        out = self._encode([first])[0] + b"".join(
+        out = start + b"".join(
             [known[w] if w in known else found[w] for w in words]
         )
         known.update((w, b) for w, b in found.items() if len(w) <= REMEMBERED_CHARS)
@@ -101,15 +109,23 @@ class WordEncoder:
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of words as they stand behind a space, or behind the line break they start with."""
-        ended = [w for w in words if w[-1] in self._ends and w[-2:-1].isalpha()]
-        stems = {w[:-1] for w in ended}
-        whole = [w for w in words.difference(ended) | stems if w not in self._known]
+        stems = {w: self._stem(w) for w in words}
+        whole = [w for w in set(stems.values()) if w not in self._known]
         found = dict(zip(whole, self._encode([w if w[0] == "\n" else f" {w}" for w in whole])))
-        for w in ended:
-            stem = w[:-1]
-            found[w] = (found[stem] if stem in found else self._known[stem]) + self._ends[w[-1]]
+        for w, stem in stems.items():
+            if stem != w:
+                ids = found[stem] if stem in found else self._known[stem]
+                found[w] = ids + self._ends[w[-1]] if len(stem) < len(w) else ids
         return found
 
+    def _stem(self, word: str) -> str:
+        """The word without a final comma or full stop, and in lower case if that is the same."""
+        if word[-1] in self._ends and word[-2:-1].isalpha():
+            word = word[:-1]
+        if self._ignores_case and word.isascii():
+            return word.lower()
+        return word
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text in one piece; few at a time, since encodings take much memory."""
         out, part, size = [], [], 0
@@ -118,7 +134,7 @@ class WordEncoder:
             size += len(text)
             if size >= 500_000 or i == len(texts) - 1:
                 found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                out += [np.array(e.ids, ID_TYPE).tobytes() for e in found]
+                out += [array("I", e.ids).tobytes() for e in found]
                 part, size = [], 0
         return out
 
