@@ -16,6 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 
 ROUNDS = 100
+# Parts of the fractional solution that are tried; best fit places what each leaves.
+ROUNDED_SHARES = (1.0, 0.75, 0.5, 0.25)
 _RATE = 8.0
 
 
@@ -32,11 +34,17 @@ def plan_sequences(counts: np.ndarray, rounds: int = ROUNDS) -> list[Filling]:
 
     The capacity is the largest length, ``len(counts) - 1``.
     """
+    cover = _cover(counts, rounds)
+    plans = [_round(counts, cover, share) for share in ROUNDED_SHARES]
+    return min(plans, key=lambda plan: sum(f.copies for f in plan))
+
+
+def _round(counts: np.ndarray, cover: list, share: float) -> list[Filling]:
     left = counts.astype(np.int64).copy()
     out = []
-    for pieces, share in _cover(left, rounds):
+    for pieces, times in cover:
         lengths, many = np.array(pieces).T
-        copies = min(int(share), int((left[lengths] // many).min()))
+        copies = min(int(times * share), int((left[lengths] // many).min()))
         if copies > 0:
             left[lengths] -= copies * many
             out.append(Filling(pieces, copies))
@@ -51,12 +59,14 @@ def _cover(counts: np.ndarray, rounds: int) -> list[tuple[tuple[tuple[int, int],
     capacity = len(counts) - 1
     wanted = counts[present].astype(float)
     least = max(1.0, float(present @ wanted) / capacity)  # sequences, if all were full
+    # To begin with, a piece is worth the room it takes; one that cannot share a sequence with
+    # another of its length needs a sequence of its own, and is worth that besides.
+    worth = present / capacity + (2 * present > capacity)
     covered = np.zeros(len(present))
     used: dict[tuple[tuple[int, int], ...], float] = {}
     for done in range(rounds):
-        # Start from the value of a full sequence, so that room is never wasted.
         lag = done / rounds - covered / wanted
-        value = present * np.exp(np.clip(_RATE * lag, -20, 20))
+        value = worth * np.exp(np.clip(_RATE * lag, -20, 20))
         pieces = _knapsack(present, value, capacity)
         lengths, many = np.array(pieces).T
         at = np.searchsorted(present, lengths)

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline.llm.encoding import (
     ID_TYPE, default_tokenizer, encoder, id_list_array, tokenizer_json,
@@ -96,7 +97,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def ids_checksum(tokens: pa.Array) -> pa.Array:
     """CRC-32 of ids as little-endian unsigned 32-bit integers."""
     values = tokens.values.to_numpy().astype(ID_TYPE, copy=False)
