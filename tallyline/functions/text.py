@@ -75,41 +75,39 @@ def iso_seconds_offset(ts: Column) -> Column:
 
 
 def decimal_text(x: Column) -> Column:
-    """Print a double as a plain decimal with at least one fractional digit.
+    """Print a double as a plain decimal with all its digits, at least one of them fractional.
 
-    Whole numbers print as ``46.0``, others with their shortest digits and no
-    trailing zeros (``33.75``); never in exponent form. Infinities print as
-    ``inf``/``-inf`` and NaN as ``nan``.
+    Whole numbers print as ``46.0``, others with their shortest digits
+    (``33.75``); never in exponent form. Infinities print as ``inf``/``-inf``
+    and NaN as ``nan``.
     """
-    as_decimal = F.when(
-        F.abs(x) >= F.lit(1.0), x.cast("string").try_cast("decimal(38,10)").cast("string")
-    ).otherwise(x.cast("string").try_cast("decimal(38,30)").cast("string"))
-    trimmed = F.regexp_replace(as_decimal, r"(\.[0-9]*?)0+$", "$1")
-    with_digit = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).when(
-        ~trimmed.contains("."), F.concat(trimmed, F.lit(".0"))
-    ).otherwise(trimmed)
-    plain = F.coalesce(with_digit, x.cast("string"))
+    shortest = F.abs(x).cast("string")
+    parts = F.split(shortest, "E")
+    digits = F.rtrim(F.replace(parts[0], F.lit("."), F.lit("")), F.lit("0"))
+    point = F.get(parts, F.lit(1)).cast("int") + F.lit(1)  # digits before the decimal point
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    padded = F.rpad(digits, F.greatest(point + 1, F.length(digits)), "0")
+    large = F.concat(padded.substr(F.lit(1), point), F.lit("."), padded.substr(point + 1, F.length(padded)))
+    plain = F.when(point.isNull(), shortest).when(point <= 0, small).otherwise(large)
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
+        F.when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .otherwise(plain)
+        .otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), plain))
     )
 
 
-def round_half_up(x: Column, digits: int) -> Column:
-    """Round a double half-up at ``digits`` decimals, on its shortest decimal form."""
-    return F.round(x, digits)
-
-
 def ratio_half_up(num: Column, den: Column, digits: int = 4) -> Column:
     """``num / den`` rounded half-up; NULL when ``den`` is NULL or zero."""
     return F.when(den.isNotNull() & (den != F.lit(0.0)), F.round(num / den, digits))
 
 
 def percent_text(p: Column) -> Column:
-    """Progress as a percentage with one decimal (half-up) and '%', or 'N/A'."""
-    return F.when(p.isNull(), F.lit("N/A")).otherwise(
-        F.concat(decimal_text(F.round(p * F.lit(100.0), 1)), F.lit("%"))
-    )
+    """Progress as a percentage with one decimal (half-up) and '%', or 'N/A'.
+
+    Multiplied and rounded as a decimal, since 0.0045 times 100 is less than
+    0.45 as a double.
+    """
+    exact = F.round(p.cast("string").try_cast("decimal(38,12)") * F.lit(100), 1)
+    text = F.coalesce(exact.cast("string"), decimal_text(F.round(p * F.lit(100.0), 1)))
+    return F.when(p.isNull(), F.lit("N/A")).otherwise(F.concat(text, F.lit("%")))

@@ -16,6 +16,8 @@ Per-file context is computed with skew-safe aggregates joined back:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -210,6 +212,18 @@ def annotate(std: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def without_errors(std: DataFrame, registry: DataFrame) -> DataFrame:
+    """The standardized rows on which no error rule fires.
+
+    Errors need only the row and the registry, so neither duplicates nor
+    quartiles are computed.
+    """
+    errors = [r for r in rules() if r.severity == ERROR]
+    parts = {_RULE_CONTEXT[r.name] for r in errors if r.name in _RULE_CONTEXT}
+    clean = reduce(and_, [~r.fires for r in errors])
+    return with_context(std, registry, parts).where(clean).select(*std.columns)
+
+
 def exceptions(annotated: DataFrame) -> DataFrame:
     """The exception log: one row per fired rule of every row.
 

@@ -82,23 +82,9 @@ class Layers:
             return self.loaded_files
         return self.loaded_files.dropDuplicates(["file_id"])
 
-    @cached_property
-    def records(self) -> DataFrame:
-        """The record table, spread over the cluster when its scan is narrower
-        than the cluster (a few large row groups); a wide scan is left as is.
-
-        Spreading hashes (file_id, record_no), which is deterministic on retry
-        and splits even one huge file evenly.
-        """
-        recs = self.inputs.records
-        cores = recs.sparkSession.sparkContext.defaultParallelism
-        if recs.rdd.getNumPartitions() < cores:
-            recs = recs.repartition(cores, "file_id", "record_no")
-        return recs
-
     @cached_property
     def conformed(self) -> DataFrame:
-        return conform.conform_records(self.records, self.load_versions)
+        return conform.conform_records(self.inputs.records, self.load_versions)
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -141,8 +127,9 @@ class Layers:
 
     @cached_property
     def clean_rows(self) -> DataFrame:
-        """Clean layer without ids."""
-        return self.annotated.where(~F.col("has_error"))
+        """Clean layer without ids; needs no warning rule."""
+        clean = quality.without_errors(self.standardized, self.inputs.registry)
+        return conform.stamp_rows(clean, self.loaded_files)
 
     @cached_property
     def clean(self) -> DataFrame:

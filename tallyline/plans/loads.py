@@ -30,15 +30,16 @@ EXPORT_DATASETS = [
 
 
 class RegistryKeyError(ValueError):
-    """The registry has a NULL or repeated indicator code, or a NULL name."""
+    """The registry is empty, or has a NULL or repeated indicator code or a NULL name."""
 
 
 def check_registry(registry: DataFrame) -> None:
-    """Fail when the registry breaks its key; runs before anything is written."""
+    """Fail when the registry is empty or breaks its key; runs before anything is written."""
     stats = registry.agg(
         F.count_if(F.col("indicator_code").isNull()).alias("null_codes"),
         F.count_if(F.col("indicator_name").isNull()).alias("null_names"),
         (F.count("indicator_code") - F.count_distinct("indicator_code")).alias("repeats"),
+        (F.count(F.lit(1)) == 0).alias("empty"),
     ).first()
     bad = {k: v for k, v in stats.asDict().items() if v}
     if bad:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,9 +113,9 @@ def file_features(lay: Layers) -> DataFrame:
             F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
         )
     )
-    versions = lay.inputs.files.groupBy("load_month", "source_file").agg(
-        F.count(F.lit(1)).alias("versions")
-    )
+    # Only versions received before a file tell that it is sent again.
+    arrival = Window.partitionBy("load_month", "source_file").orderBy("received_at", "file_id")
+    versions = lay.inputs.files.select("file_id", F.row_number().over(arrival).alias("version"))
     team_month = base.groupBy("team", "load_month").agg(
         F.sum("error_rows").alias("m_err"), F.sum("n_rows").alias("m_rows")
     )
@@ -131,8 +130,8 @@ def file_features(lay: Layers) -> DataFrame:
     )
     return (
         base.join(history, ["team", "load_month"], "left")
-        .join(versions, ["load_month", "source_file"], "left")
-        .withColumn("is_resubmission", (F.col("versions") > F.lit(1)).cast("double"))
+        .join(versions, "file_id", "left")
+        .withColumn("is_resubmission", (F.col("version") > F.lit(1)).cast("double"))
         .withColumn("label", (F.col("error_rows") > F.lit(0)).cast("double"))
         .fillna(0.0, subset=FEATURES)
     )
@@ -158,9 +157,12 @@ def file_rejection_risk(spark: SparkSession, tables: str) -> DataFrame:
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(feats.where(F.col("split") == "train"))
-    scored = model.transform(feats)
-    risk = vector_to_array("probability")[1]
-    return scored.select(
+    fitted = model.stages[-1]
+    score = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients.toArray().tolist()):
+        score = score + F.col(name) * F.lit(weight)
+    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+    return feats.select(
         "file_id", "load_month", "source_file", "team",
         risk.alias("risk"),
         (risk >= F.lit(0.5)).alias("predicted_error"),

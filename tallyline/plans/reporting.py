@@ -73,31 +73,39 @@ def monthly_brief(spark: SparkSession, tables: str) -> DataFrame:
     return brief_from_layers(Layers(read_inputs(spark, tables)))
 
 
-def reconcile_frames(annotated: DataFrame, gold: DataFrame, months: DataFrame) -> DataFrame:
-    """Per-month layer counts and the gold-versus-clean total check."""
-    per_month = annotated.groupBy("load_month").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(~F.col("has_error")).alias("clean_rows"),
-        F.count_if(F.col("has_error")).alias("rejected_rows"),
-        F.sum(F.when(~F.col("has_error"), F.col("value"))).alias("clean_value"),
-    )
-    month_rows = months.join(per_month, "load_month", "left").select(
+def reconcile_frames(
+    raw: DataFrame, clean: DataFrame, exceptions: DataFrame, gold: DataFrame, months: DataFrame
+) -> DataFrame:
+    """Per-month row counts of the layers, each counted on its own, and the total of gold.
+
+    Rejected rows are those with an error in the exception log. Totals may
+    differ by what adding doubles in another order changes.
+    """
+    rejected = exceptions.where(F.col("severity") == "error").select(
+        "load_month", "source_file", "row_ref"
+    ).distinct()
+    counts = months
+    for layer, name in ((raw, "raw_rows"), (clean, "clean_rows"), (rejected, "rejected_rows")):
+        per_month = layer.groupBy("load_month").agg(F.count(F.lit(1)).alias(name))
+        counts = counts.join(per_month, "load_month", "left")
+    values = clean.groupBy("load_month").agg(F.sum("value").alias("clean_value"))
+    month_rows = counts.join(values, "load_month", "left").select(
         "load_month",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("raw_rows", "clean_rows", "rejected_rows")],
-        F.col("clean_value"),
+        "clean_value",
         F.lit(None).cast("double").alias("gold_value"),
     ).withColumn("ok", F.col("raw_rows") == F.col("clean_rows") + F.col("rejected_rows"))
-    clean_total = annotated.where(~F.col("has_error")).agg(F.sum("value").alias("clean_value"))
-    gold_total = gold.agg(F.sum("actual_value").alias("gold_value"))
-    gold_row = clean_total.crossJoin(gold_total).select(
+    totals = clean.agg(F.sum("value").alias("clean_value")).crossJoin(
+        gold.agg(F.sum("actual_value").alias("gold_value"))
+    )
+    difference = F.abs(F.col("clean_value") - F.col("gold_value"))
+    gold_row = totals.select(
         F.lit(None).cast("string").alias("load_month"),
-        F.lit(None).cast("bigint").alias("raw_rows"),
-        F.lit(None).cast("bigint").alias("clean_rows"),
-        F.lit(None).cast("bigint").alias("rejected_rows"),
+        *[F.lit(None).cast("bigint").alias(c) for c in ("raw_rows", "clean_rows", "rejected_rows")],
         "clean_value",
         "gold_value",
-        F.coalesce(F.col("clean_value") == F.col("gold_value"),
+        F.coalesce(difference <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col("clean_value"))),
                    F.col("clean_value").isNull() & F.col("gold_value").isNull()).alias("ok"),
     )
     return month_rows.unionByName(gold_row)
@@ -108,7 +116,7 @@ def reconcile_layers(spark: SparkSession, tables: str) -> DataFrame:
     inp = read_inputs(spark, tables)
     lay = Layers(inp)
     months = inp.requests.select("load_month").distinct()
-    return reconcile_frames(lay.annotated, lay.gold, months)
+    return reconcile_frames(lay.raw_rows, lay.clean_rows, lay.exceptions, lay.gold, months)
 
 
 def _not_null(df: DataFrame, table: str, cols: list[str]) -> list[DataFrame]:

@@ -88,7 +88,9 @@ class Store:
             reader = reader.schema(TABLE_SCHEMAS[name])
         try:
             return reader.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def overwrite(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:

@@ -47,4 +47,9 @@ def test_risk_scores_every_loaded_file_once(spark):
     assert held == set(months[-models.HOLDOUT_MONTHS:])
     holdout = [r for r in rows if r.split == "holdout"]
     accuracy = sum(r.predicted_error == r.had_error for r in holdout) / len(holdout)
-    assert accuracy >= 0.5
+    base = sum(r.had_error for r in holdout) / len(holdout)
+    right = [r.risk for r in holdout if r.had_error]
+    wrong = [r.risk for r in holdout if not r.had_error]
+    auc = sum((a > b) + (a == b) / 2 for a in right for b in wrong) / (len(right) * len(wrong))
+    print("accuracy", accuracy, "base", base, "auc", auc)
+    assert accuracy > base

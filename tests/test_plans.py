@@ -37,3 +37,24 @@ def test_scans_read_only_needed_columns(spark):
     scans = [line for line in plan.splitlines() if "submission_records" in line and "ReadSchema" in line]
     assert scans and all("ReadSchema: struct<file_id:bigint,record_no:bigint,cells:array<string>>" in s
                           for s in scans)
+
+
+def test_clean_rows_need_no_quartiles_or_duplicates(spark):
+    from tallyline.plans.layers import Layers
+    from tallyline.sources.tables import read_inputs
+
+    plan = plan_text(Layers(read_inputs(spark, frames.data_dir("sf0.001"))).gold)
+    assert "_first_ref" not in plan and "p75" not in plan
+
+
+def test_reconciliation_reports_a_damaged_layer(spark):
+    from tallyline.plans.layers import Layers
+    from tallyline.plans.reporting import reconcile_frames
+    from tallyline.sources.tables import read_inputs
+
+    inp = read_inputs(spark, frames.data_dir("sf0.001"))
+    lay = Layers(inp)
+    months = inp.requests.select("load_month").distinct()
+    damaged = lay.clean_rows.where("load_month <> '2025-12'")
+    rows = reconcile_frames(lay.raw_rows, damaged, lay.exceptions, lay.gold, months).collect()
+    assert {r.load_month for r in rows if not r.ok} == {"2025-12", None}

@@ -43,3 +43,23 @@ def test_number_printing(spark):
         ("500.0", "50000.0%"), ("33.75", "3375.0%"), ("10000000.0", "1000000000.0%"),
         ("12.5", "1250.0%"), ("46.0", "4600.0%"), ("0.0713", "7.1%"), (None, "N/A"),
     ]
+
+
+def test_doubles_print_with_all_digits(spark):
+    from decimal import Decimal
+
+    values = [0.0, 1.0, 46.0, 33.75, 1.123456789012, 1e30, 1.5e-7, 123456789.125, 1e7, 0.001, 2.5e20,
+              1.7976931348623157e308, 2.2250738585072014e-308, -12.5, -1e-9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", decimal_text(F.col("x")).alias("t")).collect():
+        assert float(r.t) == r.x and "E" not in r.t and "." in r.t
+        assert Decimal(r.t) == Decimal(repr(r.x))
+
+
+def test_percentages_round_half_up(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    df = spark.range(20_001).select((F.col("id") / 10_000).alias("p"))
+    for r in df.select("p", percent_text(F.col("p")).alias("t")).collect():
+        exact = (Decimal(repr(r.p)) * 100).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        assert r.t == f"{exact}%"
