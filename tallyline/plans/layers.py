@@ -34,8 +34,10 @@ class Layers:
     """
 
     def __init__(self, inputs: Inputs, chosen: DataFrame | None = None,
-                 one_request_per_month: bool | None = None):
+                 one_request_per_month: bool | None = None, all_inputs: Inputs | None = None):
         self.inputs = inputs
+        # Row ids count the records of all received files, also when a load reads only some.
+        self._numbered = all_inputs or inputs
         self._chosen = chosen
         # With at most one chosen request per month every file is loaded once.
         self._single = chosen is None if one_request_per_month is None else one_request_per_month
@@ -111,7 +113,7 @@ class Layers:
 
     @cached_property
     def id_offsets(self) -> DataFrame:
-        return ids.file_offsets(self.inputs.files, self.inputs.records)
+        return ids.file_offsets(self._numbered.files, self._numbered.records)
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         return ids.with_row_ids(rows, self.id_offsets)

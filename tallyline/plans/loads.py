@@ -119,7 +119,8 @@ def _refresh_gold_and_brief(store: Store, inp: Inputs) -> None:
         store.read("raw_submissions"), clean, store.read("dq_exceptions"),
         store.read("gold_indicator_mart"), inp.registry, inp.requests,
     )
-    store.overwrite(brief, "monthly_brief")
+    requested = [r[0] for r in inp.requests.select("load_month").distinct().collect()]
+    store.replace_partitions(brief, "monthly_brief", "report_month", requested)
 
 
 def load_summary(store: Store, lay: Layers, status: DataFrame) -> DataFrame:
@@ -145,27 +146,37 @@ def load_summary(store: Store, lay: Layers, status: DataFrame) -> DataFrame:
     )
 
 
-def run_monthly_load(spark: SparkSession, inp: Inputs, store: Store) -> DataFrame:
-    """Load every requested month as of its latest request into ``store``.
+def run_monthly_load(
+    spark: SparkSession, inp: Inputs, store: Store, months: list[str] | None = None
+) -> DataFrame:
+    """Load every requested month, or only ``months``, as of its latest request into ``store``.
 
     Order: registry check, registry snapshot, raw, clean and exception
     partitions of the loaded months, gold for all months, exception reports,
     brief. Months whose request finds no file are reported as 'no_files' and
-    not written.
+    not written; if such a month was asked for by name, the load fails before
+    it writes anything. Data, reports and briefs of other months stay.
     """
     check_registry(inp.registry)
-    lay = Layers(inp)
-    store.overwrite(inp.registry.select(*REGISTRY_COLUMNS), "dim_indicator_registry")
+    chosen = inp if months is None else inp.of_months(months)
+    lay = Layers(chosen, all_inputs=inp)
     status = _month_status(lay).persist(StorageLevel.MEMORY_AND_DISK)
-    months = [r[0] for r in status.where(F.col("status") == "loaded").select("load_month").collect()]
     annotated = lay.annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    _write_month_layers(store, lay, annotated, months)
-    _refresh_gold_and_brief(store, inp)
-    write_exception_reports(store, quality.exceptions(annotated), months)
-    summary = load_summary(store, lay, status).select(*SUMMARY_COLUMNS)
-    annotated.unpersist()
-    lay.release()
-    return summary
+    try:
+        loaded = [
+            r[0] for r in status.where(F.col("status") == "loaded").select("load_month").collect()
+        ]
+        if missing := sorted(set(months or []) - set(loaded)):
+            raise FileNotFoundError(f"no submission files for month(s): {', '.join(missing)}")
+        store.overwrite(inp.registry.select(*REGISTRY_COLUMNS), "dim_indicator_registry")
+        _write_month_layers(store, lay, annotated, loaded)
+        _refresh_gold_and_brief(store, chosen)
+        write_exception_reports(store, quality.exceptions(annotated), loaded)
+        return load_summary(store, lay, status).select(*SUMMARY_COLUMNS)
+    finally:
+        annotated.unpersist()
+        status.unpersist()
+        lay.release()
 
 
 def monthly_load(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
@@ -174,6 +185,11 @@ def monthly_load(spark: SparkSession, tables: str, store_root: str | None = None
     return run_monthly_load(spark, read_inputs(spark, tables), _store(spark, store_root))
 
 
+def load_one_month(spark: SparkSession, inp: Inputs, store: Store, month: str) -> DataFrame:
+    """Load one month into a store that may hold others, and report on that month."""
+    return run_monthly_load(spark, inp, store, [month])
+
+
 def resume_interrupted_load(
     spark: SparkSession, tables: str, store_root: str | None = None, stop_after_writes: int = 3
 ) -> DataFrame:
@@ -316,9 +332,14 @@ def full_refresh(spark: SparkSession, tables: str, store_root: str | None = None
     return write_exports(spark, store, frames)
 
 
-def exceptions_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Each loaded month's exception report rows, numbered in report order."""
+def exceptions_report(
+    spark: SparkSession, tables: str, store_root: str | None = None
+) -> DataFrame:
+    """Write each loaded month's exception report as CSV; return the rows in report order."""
     lay = Layers(read_inputs(spark, tables))
+    status = _month_status(lay)
+    months = [r[0] for r in status.where(F.col("status") == "loaded").select("load_month").collect()]
+    write_exception_reports(_store(spark, store_root), lay.exceptions_full, months)
     return reports.exception_report_rows(lay.exceptions_full)
 
 

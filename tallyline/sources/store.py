@@ -39,6 +39,7 @@ TABLE_SCHEMAS = {
         "actual_value double, baseline double, target double, progress_to_target double, "
         "report_month string"
     ),
+    "monthly_brief": "section string, line_no bigint, text string, report_month string",
 }
 
 # Characters written as %XX in partition folder names (as Spark's own writer does).

@@ -11,9 +11,10 @@ Inputs are Parquet tables named ``<name>.parquet`` in one folder:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = ["submission_files", "submission_records", "indicator_registry", "load_requests"]
 
@@ -31,6 +32,11 @@ class Inputs:
     registry: DataFrame
     requests: DataFrame
 
+    def of_months(self, months: list[str]) -> Inputs:
+        """The files and requests of some load months; records and registry stay whole."""
+        chosen = F.col("load_month").isin(months)
+        return replace(self, files=self.files.where(chosen), requests=self.requests.where(chosen))
+
 
 def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(

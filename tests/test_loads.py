@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -12,6 +13,7 @@ import frames
 from edge_tables import write_edge_tables
 from tallyline.plans import loads, validation
 from tallyline.sources.store import Store
+from tallyline.sources.tables import read_inputs
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,31 @@ def test_views_answer_parameterized_sql(spark, edge, scratch):
         "WHERE report_month = :m AND indicator_code = :c", args={"m": "2025-12", "c": "IND_5"},
     ).collect()
     assert [(r.indicator_code, r.progress_to_target) for r in got] == [("IND_5", 0.0713)]
+
+
+def test_loading_one_month_leaves_the_others(spark, scratch):
+    tables = frames.data_dir("sf0.001")
+    inp = read_inputs(spark, tables)
+    store = Store(spark, os.path.join(scratch, "store"))
+    loads.run_monthly_load(spark, inp, store)
+    names = ("raw_submissions", "clean_submissions", "dq_exceptions", "gold_indicator_mart", "monthly_brief")
+    before = {n: stored(spark, store.root, n) for n in names}
+    # Without its files' records the reloaded month becomes empty.
+    files = inp.files.where("load_month = '2025-12'").select("file_id")
+    emptied = replace(inp, records=inp.records.join(files, "file_id", "left_anti"))
+    summary = loads.load_one_month(spark, emptied, store, "2025-12").collect()
+    assert [(r.load_month, r.raw_rows) for r in summary] == [("2025-12", 0)]
+    for n in ("raw_submissions", "clean_submissions", "dq_exceptions"):
+        column = sorted(store.read(n).columns).index("load_month")
+        assert stored(spark, store.root, n) == [r for r in before[n] if r[column] != "2025-12"]
+    column = sorted(store.read("monthly_brief").columns).index("report_month")
+    now = stored(spark, store.root, "monthly_brief")
+    assert [r for r in now if r[column] != "2025-12"] == [r for r in before["monthly_brief"] if r[column] != "2025-12"]
+    with pytest.raises(FileNotFoundError):
+        loads.load_one_month(spark, inp, store, "1999-01")
+    assert stored(spark, store.root, "monthly_brief") == now
+
+
+def test_an_empty_registry_stops_the_load(spark, edge):
+    with pytest.raises(loads.RegistryKeyError):
+        loads.check_registry(read_inputs(spark, edge).registry.limit(0))
