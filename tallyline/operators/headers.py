@@ -35,25 +35,25 @@ HEADER_ALIASES = {
 }
 
 
-def _name_map() -> Column:
+def _name_map(aliases: dict[str, str]) -> Column:
     pairs = []
     for name in STANDARD_COLUMNS:
         pairs += [F.lit(name), F.lit(name)]
-    for alias, name in HEADER_ALIASES.items():
+    for alias, name in aliases.items():
         pairs += [F.lit(alias), F.lit(name)]
     return F.create_map(*pairs)
 
 
-def standard_name(header_cell: Column) -> Column:
+def standard_name(header_cell: Column, aliases: dict[str, str] = HEADER_ALIASES) -> Column:
     """Standard column name for an already stripped header cell, or NULL."""
-    return F.try_element_at(_name_map(), header_cell)
+    return F.try_element_at(_name_map(aliases), header_cell)
 
 
 def position_column(name: str) -> str:
     return f"pos_{name}"
 
 
-def with_header_map(files: DataFrame) -> DataFrame:
+def with_header_map(files: DataFrame, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:
     """Add the header map of every file.
 
     Adds: ``stripped`` (header cells without surrounding white space),
@@ -63,7 +63,7 @@ def with_header_map(files: DataFrame) -> DataFrame:
     """
     stripped = F.transform("header", lambda h: strip_space(h))
     with_cells = files.withColumn("stripped", stripped).withColumn(
-        "mapped", F.transform("stripped", lambda h: standard_name(h))
+        "mapped", F.transform("stripped", lambda h: standard_name(h, aliases))
     )
     known = F.filter("mapped", lambda m: m.isNotNull())
     pairs = F.arrays_zip(F.col("stripped").alias("cell"), F.col("mapped").alias("std"))

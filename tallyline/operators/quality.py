@@ -15,7 +15,7 @@ Per-file context is computed with skew-safe aggregates joined back:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import ISO_DATE_SHAPE, blank, decimal_text
+from tallyline.operators.headers import HEADER_ALIASES
 from tallyline.operators.quantiles import exact_quantiles
 
 ERROR = "error"
@@ -52,6 +53,15 @@ OUTLIER = "Potential outlier value: "
 FILE_KEY = ["load_month", "source_file"]
 
 
+@dataclass(frozen=True)
+class RuleSet:
+    """The settings of a load that teams may agree to change."""
+
+    aliases: dict[str, str] = field(default_factory=lambda: dict(HEADER_ALIASES))
+    valid_regions: list[str] = field(default_factory=lambda: list(VALID_REGIONS))
+    required_fields: list[str] = field(default_factory=lambda: list(REQUIRED_FIELDS))
+
+
 @dataclass(frozen=True)
 class Rule:
     """One data-quality rule; ``order`` fixes its place in reports and ids."""
@@ -90,13 +100,20 @@ def _first_occurrence(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_id", key).agg(F.min("row_ref").alias("_first_ref"))
 
 
-def rules() -> list[Rule]:
-    """All rules in report order, as column expressions over the context frame."""
+def rules(rule_set: RuleSet | None = None) -> list[Rule]:
+    """All rules in report order, as column expressions over the context frame.
+
+    Required fields beyond the usual four are numbered after the other rules,
+    so that the ids of issues logged before stay the same.
+    """
+    rule_set = rule_set or RuleSet()
     c = F.col
-    out = []
-    for i, f in enumerate(REQUIRED_FIELDS):
+
+    def required(order: int, f: str) -> Rule:
         fires = c(f).isNull() if f == "value" else blank(c(f))
-        out.append(Rule(i + 1, f"required_{f}", f, ERROR, fires, F.lit(MISSING_REQUIRED)))
+        return Rule(order, f"required_{f}", f, ERROR, fires, F.lit(MISSING_REQUIRED))
+
+    out = [required(i, f) for i, f in enumerate(REQUIRED_FIELDS, 1) if f in rule_set.required_fields]
     region_missing = blank(c("region"))
     upper_text = decimal_text(F.bround(c("_upper"), 2))
     out += [
@@ -107,7 +124,7 @@ def rules() -> list[Rule]:
              F.coalesce(c("value") < F.lit(0.0), F.lit(False)), F.lit(NEGATIVE)),
         Rule(8, "missing_region", "region", WARNING, region_missing, F.lit(MISSING_REGION)),
         Rule(9, "invalid_region", "region", WARNING,
-             ~region_missing & ~F.coalesce(c("region").isin(VALID_REGIONS), F.lit(False)),
+             ~region_missing & ~F.coalesce(c("region").isin(rule_set.valid_regions), F.lit(False)),
              F.concat(F.lit(INVALID_REGION), c("region"))),
         Rule(10, "date_format", "submitted_on", WARNING,
              ~F.coalesce(c("submitted_on").rlike(ISO_DATE_SHAPE), F.lit(False)),
@@ -119,7 +136,8 @@ def rules() -> list[Rule]:
              F.concat(F.lit(OUTLIER), decimal_text(c("value")),
                       F.lit(" (upper bound ~ "), upper_text, F.lit(")"))),
     ]
-    return out
+    added = [f for f in rule_set.required_fields if f not in REQUIRED_FIELDS]
+    return out + [required(i, f) for i, f in enumerate(added, len(RULE_NAMES) + 1)]
 
 
 RULE_NAMES = [
@@ -175,14 +193,14 @@ def _issue(rule: Rule) -> Column:
     )
 
 
-def annotate(std: DataFrame, registry: DataFrame) -> DataFrame:
+def annotate(std: DataFrame, registry: DataFrame, rule_set: RuleSet | None = None) -> DataFrame:
     """Attach the list of fired rules to every standardized row.
 
     Adds ``issues`` (array of structs rule_no, field, issue, severity),
     ``has_error`` and ``has_warning``; keeps the standardized columns.
     """
     ctx = with_context(std, registry, {"codes", "first_ref", "fence"})
-    all_rules = rules()
+    all_rules = rules(rule_set)
     # Evaluate every predicate once; the issue list and the two flags reuse them.
     flagged = ctx.select(
         "*", *[r.fires.alias(f"_fires_{r.order}") for r in all_rules]
@@ -212,13 +230,15 @@ def annotate(std: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def without_errors(std: DataFrame, registry: DataFrame) -> DataFrame:
+def without_errors(
+    std: DataFrame, registry: DataFrame, rule_set: RuleSet | None = None
+) -> DataFrame:
     """The standardized rows on which no error rule fires.
 
     Errors need only the row and the registry, so neither duplicates nor
     quartiles are computed.
     """
-    errors = [r for r in rules() if r.severity == ERROR]
+    errors = [r for r in rules(rule_set) if r.severity == ERROR]
     parts = {_RULE_CONTEXT[r.name] for r in errors if r.name in _RULE_CONTEXT}
     clean = reduce(and_, [~r.fires for r in errors])
     return with_context(std, registry, parts).where(clean).select(*std.columns)

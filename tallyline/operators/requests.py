@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.headers import with_header_map
+from tallyline.operators.headers import HEADER_ALIASES, with_header_map
 
 STATUS_NO_REQUEST = "no_request"
 STATUS_LATE = "late"
@@ -57,7 +57,9 @@ def first_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def file_status_for(files: DataFrame, chosen: DataFrame) -> DataFrame:
+def file_status_for(
+    files: DataFrame, chosen: DataFrame, aliases: dict[str, str] = HEADER_ALIASES
+) -> DataFrame:
     """Status of every file against the chosen requests of its month.
 
     ``chosen`` has load_month, run_id and requested_at. With one request per
@@ -67,7 +69,7 @@ def file_status_for(files: DataFrame, chosen: DataFrame) -> DataFrame:
     Returns the files with: header map columns, ``effective_run_id``,
     ``requested_at`` and ``status``.
     """
-    mapped = with_header_map(files)
+    mapped = with_header_map(files, aliases)
     judged = mapped.join(
         chosen.select(
             "load_month",

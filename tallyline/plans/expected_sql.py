@@ -245,6 +245,32 @@ QUERIES = {
         max(received_at) AS last_received_at
         FROM status LEFT JOIN (SELECT file_id, count(*) AS n FROM submission_records GROUP BY ALL) USING (file_id)
         GROUP BY ALL""",
+    "cumulative_progress": """SELECT report_month, indicator_code, indicator_name, actual_value, total_to_date, target,
+        CASE WHEN target <> 0 THEN round((total_to_date / target)::DECIMAL(28, 12), 4)::DOUBLE END AS progress_to_date,
+        min(report_month) FILTER (WHERE target <> 0 AND total_to_date >= target) OVER (PARTITION BY indicator_code) AS reached_in
+        FROM (SELECT m.report_month, r.indicator_code, r.indicator_name, r.target, coalesce(n.actual_value, 0) AS actual_value,
+                sum(coalesce(n.actual_value, 0)) OVER (PARTITION BY r.indicator_code ORDER BY m.report_month) AS total_to_date
+              FROM (SELECT DISTINCT report_month FROM national
+                    WHERE regexp_full_match(report_month, '[0-9]{4}-(0[1-9]|1[0-2])')) m
+              CROSS JOIN indicator_registry r
+              LEFT JOIN national n ON n.report_month = m.report_month AND n.indicator_code = r.indicator_code)""",
+    "disaggregation_gaps": f"""SELECT report_month, indicator_code, dimension, count(*)::BIGINT AS clean_rows,
+        count(*) FILTER (WHERE {_blank('given')})::BIGINT AS missing_rows,
+        coalesce(sum(value) FILTER (WHERE {_blank('given')}), 0) AS missing_value
+        FROM (SELECT c.report_month, c.indicator_code, c.value, d.dimension,
+                CASE d.dimension WHEN 'region' THEN c.region WHEN 'gender' THEN c.gender ELSE c.age_band END AS given
+              FROM clean c JOIN (SELECT DISTINCT indicator_code, {_strip('part')} AS dimension
+                FROM (SELECT indicator_code, unnest(string_split(disagg_required, ',')) AS part FROM indicator_registry)) d
+              ON d.indicator_code = c.indicator_code AND d.dimension IN ('region', 'gender', 'age_band')) GROUP BY ALL""",
+    "indicator_code_suggestions": f"""SELECT indicator_code, CASE WHEN distance <= 2 THEN code END AS suggested_code, distance,
+        candidates, rows, recoverable_rows FROM (
+        SELECT u.*, r.indicator_code AS code, levenshtein(upper({_strip('u.indicator_code')}), upper({_strip('r.indicator_code')})) AS distance,
+          count(*) OVER (PARTITION BY u.indicator_code, distance) AS candidates,
+          row_number() OVER (PARTITION BY u.indicator_code ORDER BY distance, r.indicator_code) AS place
+        FROM (SELECT indicator_code, count(*)::BIGINT AS rows,
+                count(*) FILTER (WHERE NOT {_blank('report_month')} AND NOT {_blank('team')} AND value >= 0)::BIGINT AS recoverable_rows
+              FROM ctx WHERE NOT known AND NOT {_blank('indicator_code')} GROUP BY ALL) u
+        CROSS JOIN indicator_registry r) WHERE place = 1""",
 }
 
 

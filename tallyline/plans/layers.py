@@ -34,11 +34,13 @@ class Layers:
     """
 
     def __init__(self, inputs: Inputs, chosen: DataFrame | None = None,
-                 one_request_per_month: bool | None = None, all_inputs: Inputs | None = None):
+                 one_request_per_month: bool | None = None, all_inputs: Inputs | None = None,
+                 rule_set: quality.RuleSet | None = None):
         self.inputs = inputs
         # Row ids count the records of all received files, also when a load reads only some.
         self._numbered = all_inputs or inputs
         self._chosen = chosen
+        self.rule_set = rule_set or quality.RuleSet()
         # With at most one chosen request per month every file is loaded once.
         self._single = chosen is None if one_request_per_month is None else one_request_per_month
 
@@ -64,7 +66,9 @@ class Layers:
 
     @cached_property
     def file_status(self) -> DataFrame:
-        return requests.file_status_for(self.inputs.files, self.chosen_requests)
+        return requests.file_status_for(
+            self.inputs.files, self.chosen_requests, self.rule_set.aliases
+        )
 
     @cached_property
     def loaded_files(self) -> DataFrame:
@@ -102,9 +106,9 @@ class Layers:
     def annotated_rows(self) -> DataFrame:
         """Standardized rows with their fired rules (independent of request time),
         persisted: clean rows, the exception log and the rollups all read them."""
-        return quality.annotate(self.standardized_shared, self.inputs.registry).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return quality.annotate(
+            self.standardized_shared, self.inputs.registry, self.rule_set
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def annotated(self) -> DataFrame:
@@ -130,7 +134,7 @@ class Layers:
     @cached_property
     def clean_rows(self) -> DataFrame:
         """Clean layer without ids; needs no warning rule."""
-        clean = quality.without_errors(self.standardized, self.inputs.registry)
+        clean = quality.without_errors(self.standardized, self.inputs.registry, self.rule_set)
         return conform.stamp_rows(clean, self.loaded_files)
 
     @cached_property

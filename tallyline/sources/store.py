@@ -127,14 +127,16 @@ class Store:
             )
         self._wrote()
 
-    def write_csv(self, df: DataFrame, name: str, single_file: bool = True) -> None:
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to a table, which is created if need be."""
+        df.write.mode("append").parquet(self.path(name))
+        self._wrote()
+
+    def write_csv(self, df: DataFrame, name: str, single_file: bool = True,
+                  partition_by: str | None = None) -> None:
         """Write ``df`` as delimited text with a header line; quote where needed."""
-        out = df.coalesce(1) if single_file else df
-        (
-            out.write.mode("overwrite")
-            .option("header", True)
-            .option("quoteAll", False)
-            .option("escape", '"')
-            .csv(self.path(name))
-        )
+        writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.option("header", True).option("quoteAll", False).option("escape", '"').csv(self.path(name))
         self._wrote()

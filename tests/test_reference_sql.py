@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import frames
-from tallyline.plans import approx, intake, reporting, validation
+from tallyline.plans import approx, follow_up, history, intake, reporting, validation
 from tallyline.plans.expected_sql import expected_sql
 
 JOBS = {
@@ -42,6 +42,9 @@ JOBS = {
     "clean_row_counts": reporting.clean_row_counts,
     "top_indicators": reporting.top_indicators,
     "registry_coverage": reporting.registry_coverage,
+    "cumulative_progress": history.cumulative_progress,
+    "disaggregation_gaps": follow_up.disaggregation_gaps,
+    "indicator_code_suggestions": follow_up.indicator_code_suggestions,
 }
 
 
@@ -76,7 +79,8 @@ def test_approximate_intake_is_close(spark, sf001):
 
 
 ODD_CHECKS = ["file_status", "dq_exceptions", "gold_mart", "national_summary", "top_indicators",
-              "registry_coverage", "intake_stats"]
+              "registry_coverage", "intake_stats", "cumulative_progress", "disaggregation_gaps",
+              "indicator_code_suggestions"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
