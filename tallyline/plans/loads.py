@@ -17,6 +17,7 @@ from tallyline.operators import ids, marts, quality, reports, requests
 from tallyline.operators.brief import monthly_brief as assemble_brief
 from tallyline.plans.layers import EXCEPTION_COLUMNS, RAW_COLUMNS, Layers
 from tallyline.plans.reporting import REGISTRY_COLUMNS
+from tallyline.sources.folders import read_registry_workbook, read_submission_folder
 from tallyline.sources.store import LoadInterrupted, Store, default_store_root
 from tallyline.sources.tables import Inputs, read_inputs
 
@@ -29,6 +30,9 @@ EXPORT_DATASETS = [
 ]
 
 
+REPORT_FILE_ROWS = 1_000_000
+
+
 class RegistryKeyError(ValueError):
     """The registry is empty, or has a NULL or repeated indicator code or a NULL name."""
 
@@ -91,11 +95,20 @@ def brief_from_tables(raw: DataFrame, clean: DataFrame, exc: DataFrame, gold: Da
 
 
 def write_exception_reports(store: Store, exceptions_full: DataFrame, months: list[str]) -> None:
-    """One CSV report per month, ``reports/exceptions_<month>.csv``, header-only when empty."""
-    rows = reports.exception_report_rows(exceptions_full).persist(StorageLevel.MEMORY_AND_DISK)
-    for month in months:
-        month_rows = rows.where(F.col("load_month") == F.lit(month)).orderBy("ord")
-        store.write_csv(month_rows.select(*reports.REPORT_COLUMNS), f"reports/exceptions_{month}.csv")
+    """One CSV report per month, ``reports/report=exceptions_<month>.csv``, header-only when empty.
+
+    All months are written by one job. A report is one file up to
+    ``REPORT_FILE_ROWS`` rows and goes on in further files, in order, beyond.
+    """
+    rows = reports.exception_report_rows(exceptions_full).withColumns({
+        "report": F.format_string("exceptions_%s.csv", "load_month"),
+        "file_no": F.floor((F.col("ord") - 1) / F.lit(REPORT_FILE_ROWS)),
+    }).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = rows.repartitionByRange("report", "file_no").sortWithinPartitions("report", "ord")
+    store.replace_partitions(
+        ordered.select("report", *reports.REPORT_COLUMNS), "reports", "report",
+        [f"exceptions_{month}.csv" for month in months], "csv",
+    )
     rows.unpersist()
 
 
@@ -185,6 +198,38 @@ def monthly_load(spark: SparkSession, tables: str, store_root: str | None = None
     return run_monthly_load(spark, read_inputs(spark, tables), _store(spark, store_root))
 
 
+def load_folder(spark: SparkSession, root: str, registry_workbook: str, store: Store) -> DataFrame:
+    """Load month folders of CSV and workbook submissions with a registry workbook.
+
+    Every month folder is loaded as it is now. Returns, and stores as
+    ``file_results``, one row per file with its status and row counts. Files that
+    cannot be read keep a row with the reason and never stop the others; a faulty
+    registry stops the load before anything is written.
+    """
+    registry = read_registry_workbook(spark, registry_workbook).persist(StorageLevel.MEMORY_AND_DISK)
+    files, records = (
+        df.persist(StorageLevel.MEMORY_AND_DISK) for df in read_submission_folder(spark, root)
+    )
+    now = files.groupBy("load_month").agg(F.max("received_at").alias("requested_at")).select(
+        F.crc32(F.col("load_month").cast("binary")).alias("run_id"), "load_month", "requested_at",
+        F.lit("folder").alias("trigger"),
+    )
+    try:
+        run_monthly_load(spark, Inputs(files, records, registry, now), store)
+        result = requests.file_status(files, now).select("load_month", "source_file", "status")
+        for layer, count in (("raw_submissions", "raw_rows"), ("clean_submissions", "clean_rows"),
+                             ("dq_exceptions", "exceptions")):
+            of_file = store.read(layer).groupBy("load_month", "source_file").agg(
+                F.count(F.lit(1)).alias(count)
+            )
+            result = result.join(of_file, ["load_month", "source_file"], "left").fillna(0, [count])
+        store.overwrite(result, "file_results")
+    finally:
+        for df in (registry, files, records):
+            df.unpersist()
+    return store.read("file_results")
+
+
 def load_one_month(spark: SparkSession, inp: Inputs, store: Store, month: str) -> DataFrame:
     """Load one month into a store that may hold others, and report on that month."""
     return run_monthly_load(spark, inp, store, [month])
@@ -303,7 +348,7 @@ def write_exports(spark: SparkSession, store: Store, frames: dict[str, DataFrame
     for name in EXPORT_DATASETS:
         obs = Observation(name)
         store.write_csv(frames[name].observe(obs, F.count(F.lit(1)).alias("rows")),
-                        f"exports/{name}", single_file=False)
+                        f"exports/{name}")
         counts.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "dataset string, rows bigint")
 

@@ -42,6 +42,9 @@ TABLE_SCHEMAS = {
     "monthly_brief": "section string, line_no bigint, text string, report_month string",
 }
 
+# Delimited text: a header line, quotes where needed, doubled inside a quoted cell.
+CSV_OPTIONS = {"header": True, "escape": '"'}
+
 # Characters written as %XX in partition folder names (as Spark's own writer does).
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
@@ -103,7 +106,7 @@ class Store:
         self._wrote()
 
     def replace_partitions(
-        self, df: DataFrame, name: str, part_col: str, values: list[str]
+        self, df: DataFrame, name: str, part_col: str, values: list[str], file_format: str = "parquet"
     ) -> None:
         """Replace exactly the partitions ``values`` of ``part_col`` with the rows of ``df``.
 
@@ -115,14 +118,14 @@ class Store:
         present = {r[0] for r in df.select(part_col).distinct().collect()}
         if present:
             (
-                df.write.mode("overwrite")
+                df.write.mode("overwrite").format(file_format).options(**CSV_OPTIONS)
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(part_col)
-                .parquet(self.path(name))
+                .save(self.path(name))
             )
         empty = df.drop(part_col).limit(0)
         for value in sorted(wanted - present):
-            empty.write.mode("overwrite").parquet(
+            empty.write.mode("overwrite").format(file_format).options(**CSV_OPTIONS).save(
                 f"{self.path(name)}/{partition_folder(part_col, value)}"
             )
         self._wrote()
@@ -132,11 +135,10 @@ class Store:
         df.write.mode("append").parquet(self.path(name))
         self._wrote()
 
-    def write_csv(self, df: DataFrame, name: str, single_file: bool = True,
-                  partition_by: str | None = None) -> None:
+    def write_csv(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Write ``df`` as delimited text with a header line; quote where needed."""
-        writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.option("header", True).option("quoteAll", False).option("escape", '"').csv(self.path(name))
+        writer.options(**CSV_OPTIONS).csv(self.path(name))
         self._wrote()
