@@ -3,7 +3,9 @@
 Words that occur once in the text and once in the template are anchors. The
 longest run of anchors in the same order on both sides is kept, and the gaps
 between them are aligned in the same way, after equal words at their ends.
-Coverage is the share of the template's words that find a partner.
+Coverage is the share of the template's words that find a partner. Names,
+variants and versions tell licenses apart: all of the template's must find a
+partner, and no other may stand between the partners.
 """
 
 from __future__ import annotations
@@ -27,15 +29,38 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
 }
 LEAST_COVERAGE = 0.8
+# Names and variants of licenses; versions are told by their form.
+TELLING = frozenset("""
+    affero agpl agplv3 apache artistic attribution boost bsd bsl cc cc0 cddl clause clear eclipse epl eupl fdl
+    gfdl gnu gpl gplv2 gplv3 isc lesser lgpl lgplv2 lgplv3 library mit modified mozilla mpl nc nd new
+    noncommercial noderivatives noderivs odbl ofl python reserved revised sa sharealike simplified unlicense
+    wtfpl zero zlib
+""".split())
 # A notice is looked for in stretches of so many times its own words.
 STRETCH = 1.5
 
 _WORD = re.compile(r"\w+(?:\.\w+)*")
+_VERSION = re.compile(r"\d{1,2}(?:\.\d{1,2})?")
+# Versions as v3 or 3.0, read as 3.
+_LONG_VERSION = re.compile(r"(?<![\w.])(?:v(\d{1,2}(?:\.[1-9]\d?)?)(?:\.0)?|(\d{1,2})\.0)(?!\.?\w)")
 
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased words; a full stop within a number or name is part of it."""
-    return _WORD.findall((text or "").lower())
+    return _WORD.findall(_LONG_VERSION.sub(lambda m: m[1] or m[2], (text or "").lower()))
+
+
+def tells(word: str) -> bool:
+    """Whether a word is a name, variant or version that tells licenses apart."""
+    return word in TELLING or _VERSION.fullmatch(word) is not None
+
+
+def same_license(text: list[str], template: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """All telling words of the template have partners, and no other stands between these."""
+    in_text, in_template = {i for i, _ in pairs}, {j for _, j in pairs}
+    return all(j in in_template for j, w in enumerate(template) if tells(w)) and not any(
+        tells(text[i]) for i in range(pairs[0][0], pairs[-1][0]) if i not in in_text
+    )
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -100,8 +125,9 @@ def notices_in(
         for start in np.flatnonzero(total[ends] - total[:-1] >= need).tolist():
             if start < at or words[start] not in known:
                 continue
-            pairs = align(words[start : start + width], template)
-            if len(pairs) >= need and pairs[0][0] == 0:
+            stretch = words[start : start + width]
+            pairs = align(stretch, template)
+            if len(pairs) >= need and pairs[0][0] == 0 and same_license(stretch, template, pairs):
                 at = start + pairs[-1][0] + 1
                 coverage = len(pairs) / len(template)
                 out.append({"license": name, "coverage": coverage, "start": start, "end": at})

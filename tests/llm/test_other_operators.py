@@ -85,6 +85,22 @@ def test_notices_in_whole_texts(spark):
     assert {r.n for r in rows} == {0}
 
 
+@pytest.mark.parametrize("text", [
+    "Released under the BSD License.", "Licensed under CC BY 4.0.", "Licensed under CC BY-NC-SA 4.0.",
+    "Licensed under CC BY-NC 3.0.", "Licensed under the Apache License, Version 1.1.",
+    "This work is licensed under the GNU General Public License, version 2.",
+    "This work is licensed under the GNU Lesser General Public License, version 3.",
+])
+def test_other_names_and_versions_are_other_licenses(text):
+    given = {name: NOTICES[name] for name in ("Apache-2.0", "CC-BY-NC-4.0", "GPL-3.0", "MIT")}
+    assert license_notices.notices_in(text, given) == []
+
+
+def test_versions_are_read_in_every_form():
+    for text in ("Licensed under the Apache License v2", "Licensed under the Apache License, version 2.0."):
+        assert [n["license"] for n in license_notices.notices_in(text, NOTICES)] == ["Apache-2.0"]
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))
