@@ -96,6 +96,36 @@ def test_other_names_and_versions_are_other_licenses(text):
     assert license_notices.notices_in(text, given) == []
 
 
+def test_every_wording_is_found_when_changed():
+    wordings = license_notices.wordings_of(NOTICES)
+    for name, words in NOTICES.items():
+        # Another word is put in, and a tenth of those that do not name the license are replaced.
+        plain = [i for i, w in enumerate(words) if not license_notices.tells(w)]
+        lost = set(plain[5::10]) if len(words) > 8 else set()
+        changed = ["thing" if i in lost else w for i, w in enumerate(words)]
+        changed.insert(1, "hereby")
+        text = f"{prose(1, 30)} {' '.join(changed).upper()} {prose(2, 30)}"
+        found = license_notices.find_notices(text, wordings)
+        assert [n["license"] for n in found] == [name.partition(":")[0]], name
+
+
+def test_rights_reserved_and_full_texts_are_notices(spark):
+    texts_dir = license_notices.WORDINGS / "texts"
+    mit, bsd, gpl = ((texts_dir / f"{n}.txt").read_text() for n in ("MIT", "BSD-3-Clause", "GPL-3.0"))
+    affero = gpl.replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    given = ["Words. All rights reserved.", f"{mit}\n{prose(3, 40)}\n{bsd}\n{mit}", affero]
+    rows = documents(spark, given).select(license_notices.license_notices("text").alias("n"), "text").collect()
+    found = {r.text: [n.license for n in r.n] for r in rows}
+    assert found[given[0]] == ["All-Rights-Reserved"]
+    assert found[given[1]] == ["MIT", "BSD-3-Clause", "MIT"]
+    assert "AGPL-3.0" in found[affero]
+
+
+def test_both_licenses_of_a_choice_are_found():
+    text = "Licensed under the Apache License, Version 2.0 or the MIT license, at your option."
+    assert [n["license"] for n in license_notices.notices_in(text, NOTICES)] == ["Apache-2.0", "MIT"]
+
+
 def test_versions_are_read_in_every_form():
     for text in ("Licensed under the Apache License v2", "Licensed under the Apache License, version 2.0."):
         assert [n["license"] for n in license_notices.notices_in(text, NOTICES)] == ["Apache-2.0"]
