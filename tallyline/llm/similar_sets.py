@@ -204,16 +204,24 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """``doc_id`` and ``team`` of all documents that may be linked; links stay within a team."""
-    met = sets.select(F.explode("places").alias("place"), "doc_id")
+    """``doc_id`` and ``team`` of all documents that may be linked; links stay within a team.
+
+    A place is named by its first document. All names that a document meets belong
+    to one team, so only names need to be connected, not documents.
+    """
+    met = sets.select(F.explode("places").alias("place"), "doc_id").repartition("place")
     shared = (
         met.groupBy("place").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first <> last")
     )
-    meetings = met.join(shared, "place").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    teams = connected_components(meetings)
-    return teams.select(F.col("node").alias("doc_id"), F.col("root").alias("team")).union(
-        teams.select("root", "root").distinct()
+    names = stored(
+        met.join(shared, "place").groupBy("doc_id").agg(F.collect_set("first").alias("firsts"))
+        .select("doc_id", "firsts", F.array_min("firsts").alias("name")),
+        "shared-places",
+    )
+    roots = connected_components(names.select(F.explode("firsts").alias("a"), F.col("name").alias("b")))
+    return names.join(roots, names.name == roots.node, "left").select(
+        "doc_id", F.coalesce("root", "name").alias("team")
     )
 
 
