@@ -28,7 +28,11 @@ def gold_mart(clean: DataFrame, registry: DataFrame) -> DataFrame:
     Aggregates first and joins the registry after, so the join sees one row
     per gold cell instead of one per record.
     """
-    sums = clean.groupBy(*GOLD_KEYS).agg(F.sum("value").alias("actual_value"))
+    return with_targets(clean.groupBy(*GOLD_KEYS).agg(F.sum("value").alias("actual_value")), registry)
+
+
+def with_targets(sums: DataFrame, registry: DataFrame) -> DataFrame:
+    """Gold rows from the sums of cells: baseline, target and progress of their indicator."""
     reg = registry.select("indicator_code", "baseline", "target")
     return sums.join(reg, "indicator_code", "left").select(
         *GOLD_KEYS,

@@ -8,6 +8,8 @@ its tables and returns a small DataFrame describing what it did.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import iso_seconds
 from tallyline.operators import ids, marts, quality, reports, requests
 from tallyline.operators.brief import monthly_brief as assemble_brief
+from tallyline.plans.gold_ledger import GoldLedger
 from tallyline.plans.layers import EXCEPTION_COLUMNS, RAW_COLUMNS, Layers
 from tallyline.plans.reporting import REGISTRY_COLUMNS
 from tallyline.sources.folders import read_registry_workbook, read_submission_folder
@@ -389,31 +392,22 @@ def exceptions_report(
 
 
 def gold_month_merge(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
-    """Refresh stored gold by rewriting only the report months that reloads touched.
+    """Bring stored gold up to date after reloads by changing only the cells they touch.
 
-    Gold is first built with every month loaded as of its first request. Months
-    with a later latest request are then reloaded; the report months present
-    in their old or new clean rows are recomputed and replaced, other report
-    months' partitions are left as they are.
+    Gold is first built with every month loaded as of its first request. The
+    months' latest requests then drop some file versions and read others; only
+    the records of the latter are read, and only cells that either kind adds
+    to are written anew.
     """
     inp = read_inputs(spark, tables)
-    store = _store(spark, store_root)
+    ledger = GoldLedger(_store(spark, store_root), inp.registry)
     first = Layers(inp, chosen=requests.first_requests(inp.requests), one_request_per_month=True)
-    latest = Layers(inp)
-    store.overwrite(marts.gold_mart(first.clean_rows, inp.registry), "gold_indicator_mart",
-                    partition_by="report_month")
-    changed = (
-        first.chosen_requests.alias("a")
-        .join(latest.chosen_requests.alias("b"), "load_month")
-        .where(F.col("a.run_id") != F.col("b.run_id"))
-        .select("load_month")
-    )
-    old_months = first.clean_rows.join(changed, "load_month", "left_semi").select("report_month")
-    new_months = latest.clean_rows.join(changed, "load_month", "left_semi").select("report_month")
-    touched = [r[0] for r in old_months.union(new_months).distinct().collect()]
-    current = first.clean_rows.join(changed, "load_month", "left_anti").unionByName(
-        latest.clean_rows.join(changed, "load_month", "left_semi")
+    before = first.loaded_files.select("file_id")
+    now = Layers(inp).loaded_files.select("file_id")
+    ledger.change(0, first.clean_rows, dropped=before.limit(0), counted=before)
+    added = inp.files.join(now.join(before, "file_id", "left_anti"), "file_id", "left_semi")
+    ledger.change(
+        1, Layers(replace(inp, files=added)).clean_rows,
+        dropped=before.join(now, "file_id", "left_anti"), counted=now,
     )
-    gold = marts.gold_mart(current.where(F.col("report_month").isin(touched)), inp.registry)
-    store.replace_partitions(gold, "gold_indicator_mart", "report_month", touched)
-    return store.read("gold_indicator_mart").select(*marts.GOLD_COLUMNS)
+    return ledger.gold()

@@ -3,7 +3,8 @@
 A load replaces whole month partitions. Months that have rows are replaced in
 one write with dynamic partition overwrite; a month that is loaded but now has
 no rows is replaced by an empty partition (static overwrite of that one
-folder), so old rows never survive a reload. Every write is deterministic for
+folder), so old rows never survive a reload. A table that is first written
+without any month gets an empty partition too, so that it can be read. Every write is deterministic for
 the same inputs, so a load that stops part way is finished by running it
 again.
 """
@@ -26,6 +27,11 @@ _ROW = (
     "indicator_code string, region string, gender string, age_band string, value double, "
     "submitted_on string, loaded_at string, load_month string"
 )
+STREAM_FILE_COLUMNS = (
+    "file_id bigint, load_month string, source_file string, file_format string, "
+    "sheet_name string, header array<string>, received_at timestamp"
+)
+_CELL = "indicator_code string, region string, gender string, age_band string, "
 TABLE_SCHEMAS = {
     "raw_submissions": _ROW,
     "clean_submissions": _ROW,
@@ -35,9 +41,28 @@ TABLE_SCHEMAS = {
         "created_at string, load_month string"
     ),
     "gold_indicator_mart": (
-        "indicator_code string, region string, gender string, age_band string, "
-        "actual_value double, baseline double, target double, progress_to_target double, "
-        "report_month string"
+        _CELL + "actual_value double, baseline double, target double, "
+        "progress_to_target double, report_month string"
+    ),
+    "gold_cells": (
+        "report_month string, " + _CELL + "actual_value double, baseline double, "
+        "target double, progress_to_target double, month string"
+    ),
+    "gold_contributions": (
+        "file_id bigint, report_month string, " + _CELL + "value double, rows bigint, "
+        "step bigint, month string"
+    ),
+    "stream_versions": STREAM_FILE_COLUMNS + ", step bigint",
+    "stream_rows": (
+        "file_id bigint, load_month string, source_file string, row_ref bigint, "
+        "report_month string, team string, " + _CELL + "value double, submitted_on string, "
+        "loaded_at string, step bigint"
+    ),
+    "stream_issue_counts": (
+        "file_id bigint, report_month string, severity string, n bigint, step bigint"
+    ),
+    "stream_late_counts": (
+        "file_id bigint, report_month string, team string, flagged_rows bigint, step bigint"
     ),
     "monthly_brief": "section string, line_no bigint, text string, report_month string",
 }
@@ -114,6 +139,8 @@ class Store:
         ``values`` without rows become empty; other partitions stay untouched.
         """
         wanted = set(values)
+        if not wanted and name in TABLE_SCHEMAS and self.read(name) is None:
+            wanted = {None}
         df = df.where(F.col(part_col).isin(list(wanted))) if wanted else df.limit(0)
         present = {r[0] for r in df.select(part_col).distinct().collect()}
         if present:
@@ -124,12 +151,22 @@ class Store:
                 .save(self.path(name))
             )
         empty = df.drop(part_col).limit(0)
-        for value in sorted(wanted - present):
+        for value in wanted - present:
             empty.write.mode("overwrite").format(file_format).options(**CSV_OPTIONS).save(
                 f"{self.path(name)}/{partition_folder(part_col, value)}"
             )
         self._wrote()
 
+    def write_step(
+        self, df: DataFrame, name: str, step: int, partition_by: str | None = None
+    ) -> None:
+        """Write the rows that one step adds to a table; doing the step again replaces them."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path(name)}/step={step}")
+        self._wrote()
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to a table, which is created if need be."""
         df.write.mode("append").parquet(self.path(name))
