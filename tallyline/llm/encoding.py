@@ -7,7 +7,8 @@ the text in one piece:
 
 * before a space that is followed by a visible character;
 * around a single line break that stands between visible characters;
-* between a letter and the comma or full stop that ends a word;
+* between the comma or full stop that ends a word and what the tokenizer's
+  normalizer leaves as a letter before it;
 * around the tokenizer's special strings.
 
 This holds for tokenizers that split letters from punctuation and that either
@@ -66,6 +67,7 @@ class WordEncoder:
         self._special = re.compile("|".join(map(re.escape, longest_first)) or r"(?!)")
         self._known: dict[str, bytes] = {}
         self._starts: dict[str, bytes] = {}
+        self._letters: dict[str, bool] = {}
         self._ends = {c: self._encode([c])[0] for c in ",."}
         self._ignores_case = self._encode([" The"]) == self._encode([" the"])
         self._bytes: np.ndarray | None = None
@@ -120,12 +122,21 @@ class WordEncoder:
 
     def _stem(self, word: str) -> str:
         """The word without a final comma or full stop, and in lower case if that is the same."""
-        if word[-1] in self._ends and word[-2:-1].isalpha():
+        if word[-1] in self._ends and self._is_letter(word[-2:-1]):
             word = word[:-1]
         if self._ignores_case and word.isascii():
             return word.lower()
         return word
 
+    def _is_letter(self, char: str) -> bool:
+        """Whether a character still ends in a letter once the tokenizer has normalized it."""
+        known = self._letters.get(char)
+        if known is None:
+            normalizer = self.tokenizer.normalizer
+            normal = normalizer.normalize_str(char) if normalizer else char
+            known = self._letters[char] = normal[-1:].isalpha()
+        return known
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text in one piece; few at a time, since encodings take much memory."""
         out, part, size = [], [], 0

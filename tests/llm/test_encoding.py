@@ -34,3 +34,17 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(name):
 @given(parts=st.lists(st.sampled_from(PIECES), max_size=14))
 def test_any_mix_of_spaces_and_marks(name, parts):
     same_as_in_one_piece(name, "".join(parts))
+
+
+@pytest.mark.parametrize("name", ENCODERS)
+@settings(max_examples=400, deadline=None)
+@given(words=st.lists(st.text(max_size=6), max_size=6), ends=st.sampled_from([",", ".", ", x"]))
+def test_any_unicode_text(name, words, ends):
+    same_as_in_one_piece(name, f"{ends} ".join(words) + ends)
+
+
+@pytest.mark.parametrize("name", ENCODERS)
+def test_letters_that_normalization_takes_apart(name):
+    # Upper-case dotted I, and Devanagari, Hebrew and Tibetan letters with marks.
+    for letter in "\u0130\u0958\ufb2a\u0f43":
+        same_as_in_one_piece(name, f"AL{letter}, VEL{letter}. {letter}")
