@@ -38,9 +38,8 @@ _SET = pa.struct([
     ("n_shingles", pa.int64()),
     ("set_key", pa.binary()),
     ("places", pa.list_(pa.int64())),
-    ("shingles", pa.list_(pa.int64())),
 ])
-_SET_DDL = "struct<n_shingles: long, set_key: binary, places: array<long>, shingles: array<long>>"
+_SET_DDL = "struct<n_shingles: long, set_key: binary, places: array<long>>"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -169,7 +168,8 @@ def similar_documents(
         "equal-sets",
     )
     single = known.join(copies, ["set_key", "doc_id"], "left_anti")
-    near = _confirmed(single, _candidates(single), percent)
+    teams = _candidates(single).join(single.select("doc_id", "n_shingles"), "doc_id")
+    near = _confirmed(docs.select("doc_id", "text"), teams, shingle_words, percent)
     roots = connected_components(
         copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).union(near)
     )
@@ -191,18 +191,15 @@ def _sketched(sets: list[np.ndarray], rows: int) -> pa.Array:
         [
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            _lists(places),
-            _lists([s.view(np.int64) for s in sets]),
+            pa.ListArray.from_arrays(
+                np.cumsum([0, *map(len, places)]).astype(np.int32),
+                np.concatenate([np.empty(0, np.int64), *places]),
+            ),
         ],
         fields=list(_SET),
     )
 
 
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *parts]))
-
-
 def _candidates(sets: DataFrame) -> DataFrame:
     """``doc_id`` and ``team`` of all documents that may be linked; links stay within a team.
 
@@ -225,15 +222,15 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar sets.
+def _confirmed(docs: DataFrame, teams: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all documents of a team with similar sets.
 
     A team whose sets are too many for one task is cut into blocks, and every
-    two blocks are compared in a task of their own.
+    two blocks are compared in a task of their own. Texts take less room on the
+    way there than their sets.
     """
-    members = candidates.join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id")
     large = (
-        members.groupBy("team").agg(F.sum("n_shingles").alias("size"))
+        teams.groupBy("team").agg(F.sum("n_shingles").alias("size"))
         .where(F.col("size") > COMPARED_AT_ONCE)
         .select("team", F.ceil(F.col("size") / COMPARED_AT_ONCE).alias("blocks"))
     )
@@ -242,27 +239,26 @@ def _confirmed(sets: DataFrame, candidates: DataFrame, percent: int) -> DataFram
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != block),
         lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other),
     )
-    dealt = members.join(large, "team", "left").select(
-        "team",
-        F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("part"),
-        "doc_id", "shingles",
+    dealt = teams.join(large, "team", "left").select(
+        "team", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("part"), "doc_id",
     )
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, found = None, [], []
         for batch in batches:
             team, part, doc = (batch.column(i).to_pylist() for i in range(3))
-            for i, shingles in enumerate(batch.column(3)):
+            for i, text in enumerate(batch.column(3)):
                 if key != (team[i], part[i]):
                     yield from _linked(ids, found, percent)
                     key, ids, found = (team[i], part[i]), [], []
                 ids.append(doc[i])
-                found.append(shingles.values.to_numpy())
+                found.append(shingle_set(text.as_py(), shingle_words))
         yield from _linked(ids, found, percent)
 
     return stored(
-        dealt.repartition(tasks, "team", "part").sortWithinPartitions("team", "part")
+        dealt.join(docs, "doc_id").select("team", "part", "doc_id", "text")
+        .repartition(tasks, "team", "part").sortWithinPartitions("team", "part")
         .mapInArrow(compare, "a long, b long"),
         "similar-sets",
     )
