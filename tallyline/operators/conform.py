@@ -46,7 +46,9 @@ def conform_records(records: DataFrame, loaded: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
-def standardize_values(conformed: DataFrame) -> DataFrame:
+def standardize_values(
+    conformed: DataFrame, region_recodes: dict[str, str] = REGION_RECODES
+) -> DataFrame:
     """Region trim and recode, date separators and numeric values.
 
     Columns: load_month, source_file, file_id, row_ref, the eight standard
@@ -54,10 +56,10 @@ def standardize_values(conformed: DataFrame) -> DataFrame:
     (``stamp_rows``), so one standardization serves every request.
     """
     region = strip_space(F.col("region"))
-    recode = F.create_map(*[F.lit(x) for kv in REGION_RECODES.items() for x in kv])
+    recode = F.create_map(*[F.lit(x) for kv in region_recodes.items() for x in kv])
     return conformed.withColumns(
         {
-            "region": F.coalesce(F.try_element_at(recode, region), region),
+            "region": F.coalesce(F.try_element_at(recode, region), region) if region_recodes else region,
             "submitted_on": F.translate(F.col("submitted_on"), "/", "-"),
             "value": plain_number(F.col("value")),
         }

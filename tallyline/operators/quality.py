@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import ISO_DATE_SHAPE, blank, decimal_text
+from tallyline.operators.conform import REGION_RECODES
 from tallyline.operators.headers import HEADER_ALIASES
 from tallyline.operators.quantiles import exact_quantiles
 
@@ -58,6 +59,7 @@ class RuleSet:
     """The settings of a load that teams may agree to change."""
 
     aliases: dict[str, str] = field(default_factory=lambda: dict(HEADER_ALIASES))
+    region_recodes: dict[str, str] = field(default_factory=lambda: dict(REGION_RECODES))
     valid_regions: list[str] = field(default_factory=lambda: list(VALID_REGIONS))
     required_fields: list[str] = field(default_factory=lambda: list(REQUIRED_FIELDS))
 

@@ -157,7 +157,16 @@ late AS (
   SELECT report_month, team, count(*)::BIGINT AS flagged_rows FROM std
   WHERE submitted_on IS NULL OR length(submitted_on) < 10 GROUP BY ALL
 ),
-months AS (SELECT DISTINCT load_month AS report_month FROM load_requests)
+months AS (SELECT DISTINCT load_month AS report_month FROM load_requests),
+sent AS (
+  SELECT report_month, strftime((report_month || '-01')::DATE + INTERVAL 1 MONTH, '%Y-%m') AS next_month,
+    indicator_code, split_part(source_file, '_submission_', 1) AS sender, sum(value) AS value
+  FROM clean WHERE regexp_full_match(report_month, '[0-9]{{4}}-(0[1-9]|1[0-2])') GROUP BY ALL
+),
+reported AS (
+  SELECT split_part(source_file, '_submission_', 1) AS sender, load_month, count(record_no)::BIGINT AS rows
+  FROM status LEFT JOIN submission_records USING (file_id) WHERE status = 'loaded' GROUP BY ALL
+)
 """
 
 ISSUE_COLUMNS = "load_month, source_file, row_ref, field, issue, severity"
@@ -271,6 +280,52 @@ QUERIES = {
                 count(*) FILTER (WHERE NOT {_blank('report_month')} AND NOT {_blank('team')} AND value >= 0)::BIGINT AS recoverable_rows
               FROM ctx WHERE NOT known AND NOT {_blank('indicator_code')} GROUP BY ALL) u
         CROSS JOIN indicator_registry r) WHERE place = 1""",
+    "quarterly_report": f"""SELECT q.quarter, q.indicator_code,
+        coalesce(nullif(concat_ws(',', CASE WHEN q.g // 4 = 0 THEN 'region' END, CASE WHEN q.g // 2 % 2 = 0 THEN 'gender' END,
+          CASE WHEN q.g % 2 = 0 THEN 'age_band' END), ''), 'total') AS breakdown,
+        q.region, q.gender, q.age_band, r.indicator_name, q.actual_value, q.months, r.target,
+        CASE WHEN r.target <> 0 THEN round((q.actual_value / r.target)::DECIMAL(28, 12), 4)::DOUBLE END AS progress_to_target
+        FROM (SELECT quarter, indicator_code, region, gender, age_band, GROUPING(region, gender, age_band) AS g,
+                sum(value) AS actual_value, count(DISTINCT report_month)::BIGINT AS months
+              FROM (SELECT report_month[:4] || '-Q' || ((report_month[6:7]::INT + 2) // 3) AS quarter, report_month, indicator_code, value,
+                      CASE WHEN NOT {_blank('region')} THEN region END AS region, CASE WHEN NOT {_blank('gender')} THEN gender END AS gender,
+                      CASE WHEN NOT {_blank('age_band')} THEN age_band END AS age_band
+                    FROM clean WHERE regexp_full_match(report_month, '[0-9]{{4}}-(0[1-9]|1[0-2])'))
+              GROUP BY quarter, indicator_code, CUBE (region, gender, age_band)) q
+        JOIN indicator_registry r USING (indicator_code)""",
+    "figure_reliability": """SELECT m.report_month, m.indicator_code, n.actual_value, duplicate_value, outlier_value, overlap_value,
+        undoubted_value, n.target, n.progress_to_target,
+        CASE WHEN n.target <> 0 THEN round((undoubted_value / n.target)::DECIMAL(28, 12), 4)::DOUBLE END AS undoubted_progress
+        FROM (SELECT report_month, indicator_code,
+                coalesce(sum(value) FILTER (WHERE is_dup), 0) AS duplicate_value, coalesce(sum(value) FILTER (WHERE high), 0) AS outlier_value,
+                coalesce(sum(value) FILTER (WHERE shared), 0) AS overlap_value,
+                coalesce(sum(value) FILTER (WHERE NOT is_dup AND NOT high AND NOT shared), 0) AS undoubted_value
+              FROM (SELECT c.*, c.fence_n > 10 AND c.value > c.upper AS high,
+                      min(file_id) OVER k <> max(file_id) OVER k AS shared
+                    FROM ctx c SEMI JOIN clean USING (file_id, row_ref)
+                    WINDOW k AS (PARTITION BY report_month, team, indicator_code, region, gender, age_band)) GROUP BY ALL) m
+        JOIN national_summary n ON n.report_month = m.report_month AND n.indicator_code = m.indicator_code""",
+    "monthly_change_drivers": """SELECT report_month, indicator_code, sender, value, previous_value, change,
+        EXISTS (SELECT 1 FROM sent s WHERE s.report_month = d.report_month AND s.sender = d.sender) AS reported,
+        EXISTS (SELECT 1 FROM sent s WHERE s.next_month = d.report_month AND s.sender = d.sender) AS reported_before,
+        sum(change) OVER (PARTITION BY report_month, indicator_code) AS national_change
+        FROM (SELECT *, CASE WHEN abs(coalesce(value, 0) - coalesce(previous_value, 0))
+                  <= 1e-9 * greatest(abs(coalesce(value, 0)), abs(coalesce(previous_value, 0))) THEN 0
+                ELSE coalesce(value, 0) - coalesce(previous_value, 0) END AS change
+              FROM (SELECT coalesce(a.report_month, b.next_month) AS report_month, coalesce(a.indicator_code, b.indicator_code) AS indicator_code,
+                      coalesce(a.sender, b.sender) AS sender, a.value, b.value AS previous_value
+                    FROM sent a FULL JOIN sent b
+                      ON b.next_month = a.report_month AND b.indicator_code = a.indicator_code AND b.sender = a.sender)
+              WHERE report_month IN (SELECT report_month FROM sent) AND report_month IN (SELECT next_month FROM sent)) d""",
+    "missing_reports": """SELECT s.sender, m.report_month AS load_month, l.load_month AS last_month,
+        (SELECT count(*) FROM months x WHERE x.report_month > l.load_month AND x.report_month <= m.report_month)::BIGINT AS months_missed,
+        l.rows AS last_rows,
+        (SELECT arg_max(status, (received_at, file_id)) FROM status f WHERE f.load_month = m.report_month
+           AND split_part(f.source_file, '_submission_', 1) = s.sender) AS status
+        FROM (SELECT DISTINCT sender FROM reported) s CROSS JOIN months m
+        JOIN reported l ON l.sender = s.sender AND l.load_month =
+          (SELECT max(load_month) FROM reported r WHERE r.sender = s.sender AND r.load_month < m.report_month)
+        WHERE NOT EXISTS (SELECT 1 FROM reported r WHERE r.sender = s.sender AND r.load_month = m.report_month)""",
 }
 
 

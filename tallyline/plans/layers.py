@@ -34,11 +34,9 @@ class Layers:
     """
 
     def __init__(self, inputs: Inputs, chosen: DataFrame | None = None,
-                 one_request_per_month: bool | None = None, all_inputs: Inputs | None = None,
+                 one_request_per_month: bool | None = None,
                  rule_set: quality.RuleSet | None = None):
         self.inputs = inputs
-        # Row ids count the records of all received files, also when a load reads only some.
-        self._numbered = all_inputs or inputs
         self._chosen = chosen
         self.rule_set = rule_set or quality.RuleSet()
         # With at most one chosen request per month every file is loaded once.
@@ -94,7 +92,7 @@ class Layers:
 
     @cached_property
     def standardized(self) -> DataFrame:
-        return conform.standardize_values(self.conformed)
+        return conform.standardize_values(self.conformed, self.rule_set.region_recodes)
 
     @cached_property
     def standardized_shared(self) -> DataFrame:
@@ -117,7 +115,7 @@ class Layers:
 
     @cached_property
     def id_offsets(self) -> DataFrame:
-        return ids.file_offsets(self._numbered.files, self._numbered.records)
+        return ids.file_offsets(self.inputs.files, self.inputs.records)
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         return ids.with_row_ids(rows, self.id_offsets)

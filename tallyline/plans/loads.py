@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tallyline.functions.text import iso_seconds
 from tallyline.operators import ids, marts, quality, reports, requests
@@ -33,6 +34,8 @@ EXPORT_DATASETS = [
 ]
 
 
+FILE_RESULT_COLUMNS = ["load_month", "source_file", "status", "raw_rows", "clean_rows", "exceptions"]
+
 REPORT_FILE_ROWS = 1_000_000
 
 
@@ -163,7 +166,8 @@ def load_summary(store: Store, lay: Layers, status: DataFrame) -> DataFrame:
 
 
 def run_monthly_load(
-    spark: SparkSession, inp: Inputs, store: Store, months: list[str] | None = None
+    spark: SparkSession, inp: Inputs, store: Store, months: list[str] | None = None,
+    rule_set: quality.RuleSet | None = None,
 ) -> DataFrame:
     """Load every requested month, or only ``months``, as of its latest request into ``store``.
 
@@ -172,10 +176,11 @@ def run_monthly_load(
     brief. Months whose request finds no file are reported as 'no_files' and
     not written; if such a month was asked for by name, the load fails before
     it writes anything. Data, reports and briefs of other months stay.
+    ``rule_set`` has the aliases, recodes and rules, if they are not the usual ones.
     """
     check_registry(inp.registry)
     chosen = inp if months is None else inp.of_months(months)
-    lay = Layers(chosen, all_inputs=inp)
+    lay = Layers(chosen, rule_set=rule_set)
     status = _month_status(lay).persist(StorageLevel.MEMORY_AND_DISK)
     annotated = lay.annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -201,36 +206,63 @@ def monthly_load(spark: SparkSession, tables: str, store_root: str | None = None
     return run_monthly_load(spark, read_inputs(spark, tables), _store(spark, store_root))
 
 
-def load_folder(spark: SparkSession, root: str, registry_workbook: str, store: Store) -> DataFrame:
+def load_folder(
+    spark: SparkSession, root: str, registry_workbook: str, store: Store,
+    months: list[str] | None = None, rule_set: quality.RuleSet | None = None,
+) -> DataFrame:
     """Load month folders of CSV and workbook submissions with a registry workbook.
 
-    Every month folder is loaded as it is now. Returns, and stores as
-    ``file_results``, one row per file with its status and row counts. Files that
-    cannot be read keep a row with the reason and never stop the others; a faulty
-    registry stops the load before anything is written.
+    Every month folder is loaded as it is now. With ``months`` only their
+    folders are read, and other months keep what is stored; a month without a
+    submission file stops the load before anything is written, as does a faulty
+    registry. Files that cannot be read never stop the others.
+
+    Returns one row per file read with its status and row counts; the store
+    keeps those of all months as ``file_results``.
     """
     registry = read_registry_workbook(spark, registry_workbook).persist(StorageLevel.MEMORY_AND_DISK)
-    files, records = (
-        df.persist(StorageLevel.MEMORY_AND_DISK) for df in read_submission_folder(spark, root)
-    )
-    now = files.groupBy("load_month").agg(F.max("received_at").alias("requested_at")).select(
-        F.crc32(F.col("load_month").cast("binary")).alias("run_id"), "load_month", "requested_at",
-        F.lit("folder").alias("trigger"),
-    )
+    persisted = [registry]
     try:
-        run_monthly_load(spark, Inputs(files, records, registry, now), store)
-        result = requests.file_status(files, now).select("load_month", "source_file", "status")
+        check_registry(registry)
+        try:
+            files, records = read_submission_folder(spark, root, months)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise FileNotFoundError(f"no month folder to load under {root}") from error
+        persisted += [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (files, records)]
+        now = files.groupBy("load_month").agg(F.max("received_at").alias("requested_at")).select(
+            F.crc32(F.col("load_month").cast("binary")).alias("run_id"), "load_month", "requested_at",
+            F.lit("folder").alias("trigger"),
+        )
+        run_monthly_load(spark, Inputs(files, records, registry, now), store, months, rule_set)
+        aliases = (rule_set or quality.RuleSet()).aliases
+        status = requests.file_status_for(files, requests.effective_requests(now), aliases)
+        result = status.select("load_month", "source_file", "status")
         for layer, count in (("raw_submissions", "raw_rows"), ("clean_submissions", "clean_rows"),
                              ("dq_exceptions", "exceptions")):
             of_file = store.read(layer).groupBy("load_month", "source_file").agg(
                 F.count(F.lit(1)).alias(count)
             )
             result = result.join(of_file, ["load_month", "source_file"], "left").fillna(0, [count])
-        store.overwrite(result, "file_results")
+        loaded = [r[0] for r in now.select("load_month").collect()]
+        store.replace_partitions(result, "file_results", "load_month", loaded)
     finally:
-        for df in (registry, files, records):
+        for df in persisted:
             df.unpersist()
-    return store.read("file_results")
+    return store.read("file_results").where(F.col("load_month").isin(loaded)).select(*FILE_RESULT_COLUMNS)
+
+
+def refresh_from_folder(
+    spark: SparkSession, root: str, registry_workbook: str, store: Store,
+    months: list[str] | None = None, rule_set: quality.RuleSet | None = None,
+) -> DataFrame:
+    """Load month folders, then export the reporting datasets of all stored months.
+
+    Nothing is exported if the load fails. Returns the datasets' row counts.
+    """
+    load_folder(spark, root, registry_workbook, store, months, rule_set)
+    return export_store(spark, store)
 
 
 def load_one_month(spark: SparkSession, inp: Inputs, store: Store, month: str) -> DataFrame:
@@ -303,17 +335,20 @@ def replay_load_requests(spark: SparkSession, tables: str, store_root: str | Non
             ).otherwise(F.lit("no_files")),
         )
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    store.overwrite(inp.registry.select(*REGISTRY_COLUMNS), "dim_indicator_registry")
     annotated = lay.annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    waves = result.where(F.col("status") == "loaded").select("wave", "run_id", "load_month").collect()
-    for wave in sorted({w["wave"] for w in waves}):
-        runs = [w["run_id"] for w in waves if w["wave"] == wave]
-        months = [w["load_month"] for w in waves if w["wave"] == wave]
-        wave_rows = annotated.where(F.col("effective_run_id").isin(runs))
-        _write_month_layers(store, lay, wave_rows, months)
-    _refresh_gold_and_brief(store, inp)
-    annotated.unpersist()
-    lay.release()
+    try:
+        store.overwrite(inp.registry.select(*REGISTRY_COLUMNS), "dim_indicator_registry")
+        _write_month_layers(store, lay, annotated, [])  # the tables exist even if no request loads a file
+        waves = result.where(F.col("status") == "loaded").select("wave", "run_id", "load_month").collect()
+        for wave in sorted({w["wave"] for w in waves}):
+            runs = [w["run_id"] for w in waves if w["wave"] == wave]
+            months = [w["load_month"] for w in waves if w["wave"] == wave]
+            wave_rows = annotated.where(F.col("effective_run_id").isin(runs))
+            _write_month_layers(store, lay, wave_rows, months)
+        _refresh_gold_and_brief(store, inp)
+    finally:
+        annotated.unpersist()
+        lay.release()
     loaded = F.col("status") == F.lit("loaded")
     return result.select(
         "run_id",
@@ -356,6 +391,15 @@ def write_exports(spark: SparkSession, store: Store, frames: dict[str, DataFrame
     return spark.createDataFrame(counts, "dataset string, rows bigint")
 
 
+def export_store(spark: SparkSession, store: Store) -> DataFrame:
+    """Export the reporting datasets from the stored tables; return their row counts."""
+    frames = export_frames(
+        store.read("raw_submissions"), store.read("dq_exceptions"),
+        store.read("gold_indicator_mart"), store.read("dim_indicator_registry"),
+    )
+    return write_exports(spark, store, frames)
+
+
 def bi_export(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """Export the seven reporting datasets (all months) as CSV; return names and row counts."""
     inp = read_inputs(spark, tables)
@@ -373,11 +417,7 @@ def full_refresh(spark: SparkSession, tables: str, store_root: str | None = None
     inp = read_inputs(spark, tables)
     store = _store(spark, store_root)
     run_monthly_load(spark, inp, store)
-    frames = export_frames(
-        store.read("raw_submissions"), store.read("dq_exceptions"),
-        store.read("gold_indicator_mart"), store.read("dim_indicator_registry"),
-    )
-    return write_exports(spark, store, frames)
+    return export_store(spark, store)
 
 
 def exceptions_report(

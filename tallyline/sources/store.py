@@ -64,6 +64,10 @@ TABLE_SCHEMAS = {
     "stream_late_counts": (
         "file_id bigint, report_month string, team string, flagged_rows bigint, step bigint"
     ),
+    "file_results": (
+        "source_file string, status string, raw_rows bigint, clean_rows bigint, "
+        "exceptions bigint, load_month string"
+    ),
     "monthly_brief": "section string, line_no bigint, text string, report_month string",
 }
 

@@ -12,7 +12,7 @@ import pytest
 import frames
 from edge_tables import write_edge_tables
 from tallyline.operators.reports import REPORT_COLUMNS
-from tallyline.plans import loads, validation
+from tallyline.plans import history, loads, validation
 from tallyline.plans.layers import Layers
 from tallyline.sources.store import Store
 from tallyline.sources.tables import read_inputs
@@ -123,3 +123,25 @@ def test_loading_one_month_leaves_the_others(spark, scratch):
 def test_an_empty_registry_stops_the_load(spark, edge):
     with pytest.raises(loads.RegistryKeyError):
         loads.check_registry(read_inputs(spark, edge).registry.limit(0))
+
+
+def test_loads_without_any_file_finish_with_empty_tables(spark, edge, scratch):
+    tables = os.path.join(scratch, "tables")
+    for name in ("submission_files", "submission_records"):
+        spark.read.parquet(f"{edge}/{name}.parquet").limit(0).write.parquet(f"{tables}/{name}.parquet")
+    for name in ("indicator_registry", "load_requests"):
+        spark.read.parquet(f"{edge}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    for job in (loads.monthly_load, loads.resume_interrupted_load, loads.replay_load_requests):
+        root = os.path.join(scratch, job.__name__)
+        rows = job(spark, tables, root).collect()
+        assert rows and {(r.status, r.files_read, r.raw_rows, r.exceptions) for r in rows} == {("no_files", 0, 0, 0)}
+        for name in ("raw_submissions", "clean_submissions", "dq_exceptions", "gold_indicator_mart"):
+            assert Store(spark, root).read(name).count() == 0
+    exported = {r.dataset: r.rows for r in loads.full_refresh(spark, tables, os.path.join(scratch, "full")).collect()}
+    assert exported.pop("dim_indicator_registry") > 0 and set(exported.values()) == {0}
+    assert loads.gold_month_merge(spark, tables, os.path.join(scratch, "merge")).count() == 0
+    store = Store(spark, os.path.join(scratch, "diff"))
+    loads.run_monthly_load(spark, read_inputs(spark, tables), store)
+    diff = history.stored_layer_diff(store, store, read_inputs(spark, tables).requests).collect()
+    assert diff and all(r.identical and r.rows_after == 0 for r in diff)
+    assert history.catch_up_load(spark, tables).count() == 0

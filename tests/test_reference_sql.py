@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import frames
-from tallyline.plans import approx, follow_up, history, intake, reporting, validation
+from tallyline.plans import approx, figures, follow_up, history, intake, reporting, validation
 from tallyline.plans.expected_sql import expected_sql
 
 JOBS = {
@@ -45,6 +45,10 @@ JOBS = {
     "cumulative_progress": history.cumulative_progress,
     "disaggregation_gaps": follow_up.disaggregation_gaps,
     "indicator_code_suggestions": follow_up.indicator_code_suggestions,
+    "quarterly_report": figures.quarterly_report,
+    "figure_reliability": figures.figure_reliability,
+    "monthly_change_drivers": figures.monthly_change_drivers,
+    "missing_reports": figures.missing_reports,
 }
 
 
@@ -80,7 +84,8 @@ def test_approximate_intake_is_close(spark, sf001):
 
 ODD_CHECKS = ["file_status", "dq_exceptions", "gold_mart", "national_summary", "top_indicators",
               "registry_coverage", "intake_stats", "cumulative_progress", "disaggregation_gaps",
-              "indicator_code_suggestions"]
+              "indicator_code_suggestions", "quarterly_report", "figure_reliability",
+              "monthly_change_drivers", "missing_reports"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
