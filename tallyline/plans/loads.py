@@ -36,9 +36,6 @@ EXPORT_DATASETS = [
 
 FILE_RESULT_COLUMNS = ["load_month", "source_file", "status", "raw_rows", "clean_rows", "exceptions"]
 
-REPORT_FILE_ROWS = 1_000_000
-
-
 class RegistryKeyError(ValueError):
     """The registry is empty, or has a NULL or repeated indicator code or a NULL name."""
 
@@ -87,35 +84,25 @@ def _month_status(lay: Layers) -> DataFrame:
 def brief_from_tables(raw: DataFrame, clean: DataFrame, exc: DataFrame, gold: DataFrame,
                       registry: DataFrame, req: DataFrame) -> DataFrame:
     """Monthly brief lines from stored layers."""
-    late = marts.late_flags(raw)
-    late_teams = marts.late_teams_by_month(late)
     return assemble_brief(
         months=marts.requested_months(req),
         intake=marts.intake_stats(raw, req),
         clean_counts=marts.clean_row_counts(clean, req),
-        severities=marts.severity_counts(marts.dq_monthly(exc)),
-        late_teams=late_teams,
-        top_teams=marts.top_late_teams(late_teams),
-        top_inds=marts.top_indicators(marts.national_summary(gold, registry)),
+        issues=marts.dq_monthly(exc),
+        late_teams=marts.late_teams_by_month(marts.late_flags(raw)),
+        summary=marts.national_summary(gold, registry),
     )
 
 
-def write_exception_reports(store: Store, exceptions_full: DataFrame, months: list[str]) -> None:
-    """One CSV report per month, ``reports/report=exceptions_<month>.csv``, header-only when empty.
+def write_exception_reports(store: Store, report_rows: DataFrame, months: list[str]) -> None:
+    """One CSV file per month, ``reports/exceptions_<month>.csv``, header-only when empty.
 
-    All months are written by one job. A report is one file up to
-    ``REPORT_FILE_ROWS`` rows and goes on in further files, in order, beyond.
+    ``report_rows`` are numbered rows of ``reports.exception_report_rows``.
     """
-    rows = reports.exception_report_rows(exceptions_full).withColumns({
-        "report": F.format_string("exceptions_%s.csv", "load_month"),
-        "file_no": F.floor((F.col("ord") - 1) / F.lit(REPORT_FILE_ROWS)),
-    }).persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = rows.repartitionByRange("report", "file_no").sortWithinPartitions("report", "ord")
-    store.replace_partitions(
-        ordered.select("report", *reports.REPORT_COLUMNS), "reports", "report",
-        [f"exceptions_{month}.csv" for month in months], "csv",
+    files = report_rows.select(
+        F.format_string("exceptions_%s.csv", "load_month").alias("file"), "ord", *reports.REPORT_COLUMNS
     )
-    rows.unpersist()
+    store.write_csv_files(files, "reports", [f"exceptions_{m}.csv" for m in months], "file", "ord")
 
 
 def _write_month_layers(store: Store, lay: Layers, annotated: DataFrame, months: list[str]) -> None:
@@ -192,7 +179,8 @@ def run_monthly_load(
         store.overwrite(inp.registry.select(*REGISTRY_COLUMNS), "dim_indicator_registry")
         _write_month_layers(store, lay, annotated, loaded)
         _refresh_gold_and_brief(store, chosen)
-        write_exception_reports(store, quality.exceptions(annotated), loaded)
+        rows = reports.exception_report_rows(quality.exceptions(annotated))
+        write_exception_reports(store, rows, loaded)
         return load_summary(store, lay, status).select(*SUMMARY_COLUMNS)
     finally:
         annotated.unpersist()
@@ -427,8 +415,9 @@ def exceptions_report(
     lay = Layers(read_inputs(spark, tables))
     status = _month_status(lay)
     months = [r[0] for r in status.where(F.col("status") == "loaded").select("load_month").collect()]
-    write_exception_reports(_store(spark, store_root), lay.exceptions_full, months)
-    return reports.exception_report_rows(lay.exceptions_full)
+    rows = reports.exception_report_rows(lay.exceptions_full)
+    write_exception_reports(_store(spark, store_root), rows, months)
+    return rows
 
 
 def gold_month_merge(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import brief, marts
@@ -54,17 +54,47 @@ def registry_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def brief_from_layers(lay: Layers) -> DataFrame:
-    """The monthly brief lines for every requested month of a load."""
-    req = lay.inputs.requests
-    late_teams = marts.late_teams_by_month(lay.late_flags)
+    """The monthly brief lines for every requested month of a load.
+
+    One pass over the validated rows counts them by team and file and by
+    indicator; all lines follow from these counts.
+    """
+    late = marts.late_predicate(F.col("submitted_on"))
+    clean = ~F.col("has_error")
+
+    def issues(severity: str) -> Column:
+        return F.sum(F.size(F.filter("issues", lambda i: i["severity"] == severity)))
+
+    by_file, by_indicator = ["report_month", "team", "source_file"], ["report_month", "indicator_code"]
+    counts = lay.annotated_rows.groupingSets([by_file, by_indicator], *by_file, "indicator_code").agg(
+        F.grouping("team").alias("of_indicator"),
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(late).alias("flagged_rows"),
+        issues("error").alias("error"),
+        issues("warning").alias("warning"),
+        F.sum(F.when(clean, F.col("value"))).alias("actual_value"),
+    ).persist()
+    files = counts.where("of_indicator = 0")
+    gold = marts.with_targets(
+        counts.where("of_indicator = 1 and clean_rows > 0")
+        .select("report_month", "indicator_code", "actual_value",
+                *[F.lit(None).cast("string").alias(c) for c in ("region", "gender", "age_band")]),
+        lay.inputs.registry,
+    )
+    per_month = files.groupBy("report_month").agg(
+        F.count_distinct("team").alias("teams_reporting"),
+        F.count_distinct("source_file").alias("files_received"),
+        *[F.sum(c).alias(c) for c in ("raw_rows", "clean_rows", "error", "warning")],
+    )
     return brief.monthly_brief(
-        months=marts.requested_months(req),
-        intake=marts.intake_stats(lay.raw_rows, req),
-        clean_counts=marts.clean_row_counts(lay.clean_rows, req),
-        severities=marts.severity_counts(lay.dq_monthly),
-        late_teams=late_teams,
-        top_teams=marts.top_late_teams(late_teams),
-        top_inds=marts.top_indicators(lay.national_summary),
+        months=marts.requested_months(lay.inputs.requests),
+        intake=per_month.drop("clean_rows", "error", "warning"),
+        clean_counts=per_month.select("report_month", "clean_rows"),
+        issues=per_month.unpivot("report_month", ["error", "warning"], "severity", "n").where("n > 0"),
+        late_teams=files.groupBy("report_month", "team").agg(F.sum("flagged_rows").alias("rows_submitted"))
+        .where("rows_submitted > 0"),
+        summary=marts.national_summary(gold, lay.inputs.registry),
     )
 
 
@@ -165,10 +195,6 @@ def contract_violations(spark: SparkSession, tables: str) -> DataFrame:
     return contract_frames(lay.raw_rows, lay.clean_rows, lay.exceptions, inp.registry, lay.gold)
 
 
-def registry_snapshot_frame(registry: DataFrame) -> DataFrame:
-    return registry.select(*REGISTRY_COLUMNS)
-
-
 def registry_restatement_for(spark: SparkSession, tables: str, changed_registry: DataFrame) -> DataFrame:
     """Gold restated under ``changed_registry`` from the clean rows accepted under the
     original registry (not revalidated), with a ``retired`` flag per code."""

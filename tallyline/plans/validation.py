@@ -116,7 +116,7 @@ def exception_rollup(spark: SparkSession, tables: str) -> DataFrame:
     exc = Layers(read_inputs(spark, tables)).exceptions
     return exc.groupBy("load_month", "team", "field", "issue").agg(
         F.count(F.lit(1)).alias("issues"),
-        F.count_distinct("source_file", "row_ref").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),  # a row raises an issue once
         F.count_distinct("source_file").alias("files"),
     )
 

@@ -171,6 +171,34 @@ class Store:
         writer.parquet(f"{self.path(name)}/step={step}")
         self._wrote()
 
+    def write_csv_files(
+        self, df: DataFrame, name: str, files: list[str], file_col: str, order_col: str
+    ) -> None:
+        """Write one CSV file per name in ``files``, its rows in order; no rows give a header only.
+
+        Spark names the files that it writes itself, so they are written aside
+        and then take the place of earlier files of their name.
+        """
+        aside = f"{self.path(name)}/_new-{uuid.uuid4().hex}"
+        columns = [c for c in df.columns if c not in (file_col, order_col)]
+        one_task_each = df.repartition(file_col).sortWithinPartitions(file_col, order_col)
+        one_task_each.select(file_col, *columns).write.partitionBy(file_col).options(**CSV_OPTIONS).csv(aside)
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(aside)
+        fs = folder.getFileSystem(conf)
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+        rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        replace = self.spark.sparkContext._gateway.new_array(rename, 1)
+        replace[0] = rename.OVERWRITE
+        for file in files:
+            written = f"{aside}/{partition_folder(file_col, file)}"
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(written)):
+                df.select(*columns).limit(0).coalesce(1).write.options(**CSV_OPTIONS).csv(written)
+            part = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{written}/part-*"))[0].getPath()
+            context.rename(part, jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{file}"), replace)
+        fs.delete(folder, True)
+        self._wrote()
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to a table, which is created if need be."""
         df.write.mode("append").parquet(self.path(name))

@@ -11,7 +11,7 @@ import pytest
 
 import frames
 from edge_tables import write_edge_tables
-from tallyline.operators.reports import REPORT_COLUMNS
+from tallyline.operators.reports import REPORT_COLUMNS, exception_report_rows
 from tallyline.plans import history, loads, validation
 from tallyline.plans.layers import Layers
 from tallyline.sources.store import Store
@@ -40,10 +40,9 @@ def test_monthly_load_is_repeatable_and_matches_queries(spark, edge, scratch):
     clean = validation.clean_submissions(spark, edge)
     want = frames.spark_rows(clean, sorted(clean.columns))
     assert stored(spark, root, "clean_submissions") == want
-    report = os.path.join(root, "reports", "report=exceptions_2025-12.csv")
-    parts = sorted(name for name in os.listdir(report) if name.endswith(".csv"))
-    assert len(parts) == 1
-    with open(os.path.join(report, parts[0]), newline="", encoding="utf-8") as fh:
+    reports = os.path.join(root, "reports")
+    assert [name for name in os.listdir(reports) if name[0] not in "._"] == ["exceptions_2025-12.csv"]
+    with open(os.path.join(reports, "exceptions_2025-12.csv"), newline="", encoding="utf-8") as fh:
         written = list(csv.reader(fh))
     assert written[0] == ["report_month", "team", "indicator_code", "field", "issue", "severity",
                           "source_file", "row_ref", "created_at"]
@@ -55,10 +54,11 @@ def test_monthly_load_is_repeatable_and_matches_queries(spark, edge, scratch):
 
 def test_a_month_without_issues_gets_a_header_only_report(spark, edge, scratch):
     lay = Layers(read_inputs(spark, edge))
-    loads.write_exception_reports(Store(spark, scratch), lay.exceptions_full, ["2025-11", "2025-12"])
-    lines = spark.read.text(f"{scratch}/reports/report=exceptions_2025-11.csv").collect()
+    rows = exception_report_rows(lay.exceptions_full)
+    loads.write_exception_reports(Store(spark, scratch), rows, ["2025-11", "2025-12"])
+    lines = spark.read.text(f"{scratch}/reports/exceptions_2025-11.csv").collect()
     assert [r.value for r in lines] == [",".join(REPORT_COLUMNS)]
-    assert spark.read.text(f"{scratch}/reports/report=exceptions_2025-12.csv").count() == 15
+    assert spark.read.text(f"{scratch}/reports/exceptions_2025-12.csv").count() == 15
 
 
 def test_interrupted_load_finishes_on_rerun(spark, edge, scratch):
