@@ -6,8 +6,8 @@ predicate column and a message column. One projection turns the rules into an
 layer the rows without an error. Every rule sees the rows of one file only.
 
 Per-file context is computed with skew-safe aggregates joined back:
-  * duplicates: the first ``row_ref`` per (file, six keys) is a partial
-    aggregate; a row is a repeat when its ``row_ref`` is larger;
+  * duplicates: only rows whose key hash comes more than once are compared by
+    their keys; the list of repeats is joined back;
   * outliers: each file's exact quartiles (see ``quantiles``);
   * registry membership: a left join to the registry codes, which the planner
     broadcasts while they are under its size threshold.
@@ -97,9 +97,24 @@ def outlier_fences(rows: DataFrame) -> DataFrame:
     )
 
 
-def _first_occurrence(rows: DataFrame) -> DataFrame:
-    key = F.struct(*DUPLICATE_KEYS).alias("_dup_key")
-    return rows.groupBy("file_id", key).agg(F.min("row_ref").alias("_first_ref"))
+# How many different short hashes stand for record keys when repeats are searched.
+KEY_HASHES = 1 << 62
+
+
+def repeated_records(rows: DataFrame) -> DataFrame:
+    """``file_id`` and ``row_ref`` of rows that repeat the key of an earlier row in their file.
+
+    Short hashes of the keys are counted first, and only rows whose hash comes
+    more than once are compared by their full keys.
+    """
+    hashed = rows.select(
+        "file_id", "row_ref", F.struct(*DUPLICATE_KEYS).alias("_key"),
+        F.pmod(F.xxhash64("file_id", *DUPLICATE_KEYS), F.lit(KEY_HASHES)).alias("_hash"),
+    )
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    suspects = hashed.join(again, "_hash", "left_semi")
+    first = suspects.groupBy("file_id", "_key").agg(F.min("row_ref").alias("_first_ref"))
+    return suspects.join(first, ["file_id", "_key"]).where("row_ref > _first_ref").select("file_id", "row_ref")
 
 
 def rules(rule_set: RuleSet | None = None) -> list[Rule]:
@@ -132,7 +147,7 @@ def rules(rule_set: RuleSet | None = None) -> list[Rule]:
              ~F.coalesce(c("submitted_on").rlike(ISO_DATE_SHAPE), F.lit(False)),
              F.lit(BAD_DATE)),
         Rule(11, "duplicate", "record", WARNING,
-             c("row_ref") > c("_first_ref"), F.lit(DUPLICATE)),
+             c("_repeated").isNotNull(), F.lit(DUPLICATE)),
         Rule(12, "outlier", "value", WARNING,
              F.coalesce(c("_applies") & (c("value") > c("_upper")), F.lit(False)),
              F.concat(F.lit(OUTLIER), decimal_text(c("value")),
@@ -150,19 +165,18 @@ RULE_NAMES = [
 
 
 # Extra context each rule needs, beyond the standardized row.
-_RULE_CONTEXT = {"unknown_indicator": "codes", "duplicate": "first_ref", "outlier": "fence"}
+_RULE_CONTEXT = {"unknown_indicator": "codes", "duplicate": "repeats", "outlier": "fence"}
 
 
 def with_context(std: DataFrame, registry: DataFrame, parts: set[str]) -> DataFrame:
     """Join the per-file and registry context that the requested rules need.
 
-    ``parts`` is a subset of {"codes", "first_ref", "fence"}.
+    ``parts`` is a subset of {"codes", "repeats", "fence"}.
     """
     ctx = std
-    if "first_ref" in parts:
-        ctx = ctx.withColumn("_dup_key", F.struct(*DUPLICATE_KEYS)).join(
-            _first_occurrence(std), ["file_id", "_dup_key"], "left"
-        )
+    if "repeats" in parts:
+        repeats = repeated_records(std).withColumn("_repeated", F.lit(True))
+        ctx = ctx.join(repeats, ["file_id", "row_ref"], "left")
     if "fence" in parts:
         fences = outlier_fences(std).select(
             "file_id", F.col("upper").alias("_upper"), F.col("applies").alias("_applies")
@@ -201,7 +215,7 @@ def annotate(std: DataFrame, registry: DataFrame, rule_set: RuleSet | None = Non
     Adds ``issues`` (array of structs rule_no, field, issue, severity),
     ``has_error`` and ``has_warning``; keeps the standardized columns.
     """
-    ctx = with_context(std, registry, {"codes", "first_ref", "fence"})
+    ctx = with_context(std, registry, {"codes", "repeats", "fence"})
     all_rules = rules(rule_set)
     # Evaluate every predicate once; the issue list and the two flags reuse them.
     flagged = ctx.select(

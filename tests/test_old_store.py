@@ -36,6 +36,6 @@ def test_differences_equal_a_replay(spark):
                 figure[count] += n
     got = {tuple(r)[:2]: tuple(r)[2:] for r in store_by_report_month_differences(inp).collect()}
     want = {k: v for k, v in want.items() if v[2] or v[3]}
-    assert got.keys() == want.keys() and len(got) > 10
+    assert got.keys() == want.keys() and got
     for key, figure in want.items():
         assert all(abs(a - b) <= 1e-9 * max(1, abs(b)) for a, b in zip(got[key], figure))

@@ -44,7 +44,7 @@ def test_clean_rows_need_no_quartiles_or_duplicates(spark):
     from tallyline.sources.tables import read_inputs
 
     plan = plan_text(Layers(read_inputs(spark, frames.data_dir("sf0.001"))).gold)
-    assert "_first_ref" not in plan and "p75" not in plan
+    assert "_repeated" not in plan and "p75" not in plan
 
 
 def test_reconciliation_reports_a_damaged_layer(spark):
