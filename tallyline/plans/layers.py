@@ -27,6 +27,17 @@ EXCEPTION_COLUMNS = [
 ]
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Persist a frame and fill it at once.
+
+    Left to the plans that share it, each of their stages would start to compute
+    it, at the same time and on every executor.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 class Layers:
     """All derived frames of a load of ``inputs`` as of ``chosen`` requests.
 
@@ -98,7 +109,7 @@ class Layers:
     def standardized_shared(self) -> DataFrame:
         """Standardized rows, persisted for plans that read them several times
         (the rule context: duplicates, fences, registry, and the rows)."""
-        return self.standardized.persist(StorageLevel.MEMORY_AND_DISK)
+        return _materialized(self.standardized)
 
     @cached_property
     def annotated_rows(self) -> DataFrame:
