@@ -124,7 +124,8 @@ def file_features(lay: Layers) -> DataFrame:
     )
     history = team_month.select(
         "team", "load_month",
-        F.coalesce(F.sum("m_err").over(earlier) / F.sum("m_rows").over(earlier), F.lit(0.0))
+        # A team may have sent only empty files so far.
+        F.coalesce(F.try_divide(F.sum("m_err").over(earlier), F.sum("m_rows").over(earlier)), F.lit(0.0))
         .alias("team_error_rate"),
         F.count(F.lit(1)).over(earlier).cast("double").alias("team_history"),
     )

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
+from pyspark.sql import functions as F
 
 import frames
+from edge_tables import write_edge_tables
 from tallyline.plans import models, reporting
+from tallyline.plans.layers import Layers
+from tallyline.sources.tables import read_inputs
 
 
 def test_forecast_matches_least_squares(spark):
@@ -53,3 +59,14 @@ def test_risk_scores_every_loaded_file_once(spark):
     auc = sum((a > b) + (a == b) / 2 for a in right for b in wrong) / (len(right) * len(wrong))
     print("accuracy", accuracy, "base", base, "auc", auc)
     assert accuracy > base
+
+
+def test_a_team_that_sent_only_empty_files_has_no_errors_so_far(spark, scratch):
+    inp = read_inputs(spark, write_edge_tables(spark, scratch))
+    earlier = {"load_month": F.lit("2025-11"), "source_file": F.lit("T1_submission_2025-11.csv")}
+    empty = inp.files.withColumns({"file_id": F.lit(2).cast("long"), **earlier})
+    request = inp.requests.withColumns({"run_id": F.lit(9).cast("long"), "load_month": F.lit("2025-11")})
+    lay = Layers(replace(inp, files=inp.files.union(empty), requests=inp.requests.union(request)))
+    rows = {r.load_month: r for r in models.file_features(lay).collect()}
+    assert (rows["2025-11"].n_rows, rows["2025-12"].n_rows) == (0, 13)
+    assert (rows["2025-12"].team_error_rate, rows["2025-12"].team_history) == (0.0, 1.0)
