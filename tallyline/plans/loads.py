@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tallyline.functions.per_file import beside_records
 from tallyline.functions.text import iso_seconds
 from tallyline.operators import ids, marts, quality, reports, requests
 from tallyline.operators.brief import monthly_brief as assemble_brief
@@ -106,12 +107,12 @@ def write_exception_reports(store: Store, report_rows: DataFrame, months: list[s
 
 
 def _write_month_layers(store: Store, lay: Layers, annotated: DataFrame, months: list[str]) -> None:
-    raw = ids.with_row_ids(annotated, lay.id_offsets)
+    raw = lay.with_ids(annotated)
     store.replace_partitions(raw.select(*RAW_COLUMNS), "raw_submissions", "load_month", months)
     store.replace_partitions(
         raw.where(~F.col("has_error")).select(*RAW_COLUMNS), "clean_submissions", "load_month", months
     )
-    exc = ids.with_issue_ids(quality.exceptions(annotated), lay.id_offsets)
+    exc = ids.with_issue_ids(quality.exceptions(annotated), beside_records(lay.id_offsets))
     store.replace_partitions(
         exc.select("id", *EXCEPTION_COLUMNS), "dq_exceptions", "load_month", months
     )
@@ -291,8 +292,9 @@ def replay_load_requests(spark: SparkSession, tables: str, store_root: str | Non
     check_registry(inp.registry)
     all_requests = inp.requests.select("load_month", "run_id", "requested_at")
     lay = Layers(inp, chosen=all_requests)
+    validated = lay.annotated_rows.persist(StorageLevel.MEMORY_AND_DISK)
     per_file = (
-        lay.annotated_rows.groupBy("file_id")
+        validated.groupBy("file_id")
         .agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(~F.col("has_error")).alias("clean_rows"),
@@ -323,7 +325,7 @@ def replay_load_requests(spark: SparkSession, tables: str, store_root: str | Non
             ).otherwise(F.lit("no_files")),
         )
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    annotated = lay.annotated.persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = lay.annotated
     try:
         store.overwrite(inp.registry.select(*REGISTRY_COLUMNS), "dim_indicator_registry")
         _write_month_layers(store, lay, annotated, [])  # the tables exist even if no request loads a file
@@ -335,7 +337,7 @@ def replay_load_requests(spark: SparkSession, tables: str, store_root: str | Non
             _write_month_layers(store, lay, wave_rows, months)
         _refresh_gold_and_brief(store, inp)
     finally:
-        annotated.unpersist()
+        validated.unpersist()
         lay.release()
     loaded = F.col("status") == F.lit("loaded")
     return result.select(
@@ -392,8 +394,14 @@ def bi_export(spark: SparkSession, tables: str, store_root: str | None = None) -
     """Export the seven reporting datasets (all months) as CSV; return names and row counts."""
     inp = read_inputs(spark, tables)
     lay = Layers(inp)
-    frames = export_frames(lay.raw_rows, lay.exception_ids, lay.gold, inp.registry)
-    return write_exports(spark, _store(spark, store_root), frames)
+    issues, gold = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (lay.exception_ids, lay.gold))
+    try:
+        frames = export_frames(lay.raw_rows, issues, gold, inp.registry)
+        return write_exports(spark, _store(spark, store_root), frames)
+    finally:
+        issues.unpersist()
+        gold.unpersist()
+        lay.release()
 
 
 def full_refresh(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:

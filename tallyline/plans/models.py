@@ -7,6 +7,7 @@ logistic regression over per-file features.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -148,7 +149,7 @@ def file_rejection_risk(spark: SparkSession, tables: str) -> DataFrame:
     Columns: file_id, load_month, source_file, team, risk, predicted_error,
     had_error, split.
     """
-    feats = file_features(Layers(read_inputs(spark, tables)))
+    feats = file_features(Layers(read_inputs(spark, tables))).persist(StorageLevel.MEMORY_AND_DISK)
     months = feats.select("load_month").distinct()
     recent = months.orderBy(F.col("load_month").desc()).limit(HOLDOUT_MONTHS)
     feats = feats.join(recent.withColumn("held_out", F.lit(True)), "load_month", "left").withColumn(

@@ -24,6 +24,18 @@ def test_registry_join_is_broadcast(spark):
     assert "indicator_registry" in plan
 
 
+def test_validation_never_shuffles_records_to_join_them_by_file(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were large
+    try:
+        plan = plan_text(validation.dq_exceptions(spark, frames.data_dir("sf0.001")))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin [file_id" in plan
+    assert "SortMergeJoin [file_id" not in plan
+
+
 def test_top_k_limits_before_the_shuffle(spark):
     tables = frames.data_dir("sf0.001")
     for df in (validation.top_late_teams(spark, tables), reporting.top_indicators(spark, tables)):
