@@ -5,6 +5,7 @@ missing, and how figures differ from a store that files rows by report month.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,11 +102,15 @@ def figure_reliability(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def change_drivers(clean: DataFrame) -> DataFrame:
-    """Each sender's part in the change of a national figure since the month before."""
+    """Each sender's part in the change of a national figure since the month before.
+
+    The senders' sums are read many times and therefore persisted.
+    """
     sums = (
         clean.where(F.col("report_month").rlike(CALENDAR_MONTH))
         .groupBy("report_month", "indicator_code", sender().alias("sender"))
         .agg(F.sum("value").alias("value"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     next_month = F.date_format(F.add_months(F.concat("report_month", F.lit("-01")).try_cast("date"), 1), "yyyy-MM")
     both = sums.withColumn("previous_value", F.lit(None).cast("double")).unionByName(sums.select(

@@ -59,6 +59,27 @@ def test_clean_rows_need_no_quartiles_or_duplicates(spark):
     assert "_repeated" not in plan and "p75" not in plan
 
 
+def test_clean_rows_parse_each_number_once(spark):
+    from tallyline.plans.layers import Layers
+    from tallyline.sources.tables import read_inputs
+
+    clean = Layers(read_inputs(spark, frames.data_dir("sf0.001"))).clean_rows
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_change_drivers_sum_the_clean_rows_once(spark):
+    from tallyline.plans.figures import change_drivers
+
+    clean = spark.createDataFrame(
+        [("2025-11", "IND_1", "a.csv", "A", 1.0), ("2025-12", "IND_1", "a.csv", "A", 3.0)],
+        "report_month string, indicator_code string, source_file string, team string, value double",
+    )
+    drivers = change_drivers(clean)
+    leaves = drivers._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert {leaves.apply(i).nodeName() for i in range(leaves.size())} == {"InMemoryRelation"}
+    assert [(r.report_month, r.change) for r in drivers.collect()] == [("2025-12", 2.0)]
+
+
 def test_reconciliation_reports_a_damaged_layer(spark):
     from tallyline.plans.layers import Layers
     from tallyline.plans.reporting import reconcile_frames
