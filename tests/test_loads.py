@@ -61,6 +61,16 @@ def test_a_month_without_issues_gets_a_header_only_report(spark, edge, scratch):
     assert spark.read.text(f"{scratch}/reports/exceptions_2025-12.csv").count() == 15
 
 
+def test_reports_from_the_log_need_no_row_numbers(spark, edge, scratch):
+    log = Layers(read_inputs(spark, edge)).exceptions_full
+    written = []
+    for name, issues in (("log", log), ("numbered", exception_report_rows(log))):
+        loads.write_exception_reports(Store(spark, f"{scratch}/{name}"), issues, ["2025-12"])
+        with open(f"{scratch}/{name}/reports/exceptions_2025-12.csv", encoding="utf-8") as fh:
+            written.append(fh.read())
+    assert written[0] == written[1] and written[0].count("\n") == 15
+
+
 def test_interrupted_load_finishes_on_rerun(spark, edge, scratch):
     whole = os.path.join(scratch, "whole")
     loads.monthly_load(spark, edge, whole).collect()
