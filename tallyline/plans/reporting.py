@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,24 +110,27 @@ def reconcile_frames(
     """Per-month row counts of the layers, each counted on its own, and the total of gold.
 
     Rejected rows are those with an error in the exception log. Totals may
-    differ by what adding doubles in another order changes.
+    differ by what adding doubles in another order changes. Clean rows are read
+    once: their counts and sums per month are persisted, and give the total.
     """
+    accepted = clean.groupBy("load_month").agg(
+        F.count(F.lit(1)).alias("clean_rows"), F.sum("value").alias("clean_value")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = exceptions.where(F.col("severity") == "error").select(
         "load_month", "source_file", "row_ref"
     ).distinct()
     counts = months
-    for layer, name in ((raw, "raw_rows"), (clean, "clean_rows"), (rejected, "rejected_rows")):
+    for layer, name in ((raw, "raw_rows"), (rejected, "rejected_rows")):
         per_month = layer.groupBy("load_month").agg(F.count(F.lit(1)).alias(name))
         counts = counts.join(per_month, "load_month", "left")
-    values = clean.groupBy("load_month").agg(F.sum("value").alias("clean_value"))
-    month_rows = counts.join(values, "load_month", "left").select(
+    month_rows = counts.join(accepted, "load_month", "left").select(
         "load_month",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("raw_rows", "clean_rows", "rejected_rows")],
         "clean_value",
         F.lit(None).cast("double").alias("gold_value"),
     ).withColumn("ok", F.col("raw_rows") == F.col("clean_rows") + F.col("rejected_rows"))
-    totals = clean.agg(F.sum("value").alias("clean_value")).crossJoin(
+    totals = accepted.agg(F.sum("clean_value").alias("clean_value")).crossJoin(
         gold.agg(F.sum("actual_value").alias("gold_value"))
     )
     difference = F.abs(F.col("clean_value") - F.col("gold_value"))

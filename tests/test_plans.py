@@ -91,3 +91,21 @@ def test_reconciliation_reports_a_damaged_layer(spark):
     damaged = lay.clean_rows.where("load_month <> '2025-12'")
     rows = reconcile_frames(lay.raw_rows, damaged, lay.exceptions, lay.gold, months).collect()
     assert {r.load_month for r in rows if not r.ok} == {"2025-12", None}
+
+
+def test_reconciliation_reads_clean_rows_once(spark):
+    from tallyline.plans.reporting import reconcile_frames
+
+    rows = spark.createDataFrame(
+        [("2025-12", "a.csv", 0, 2.0), ("2025-12", "a.csv", 1, 3.0)],
+        "load_month string, source_file string, row_ref bigint, value double",
+    )
+    issues = rows.limit(0).selectExpr("*", "'error' AS severity")
+    gold = spark.createDataFrame([(5.0,)], "actual_value double")
+    months = spark.createDataFrame([("2025-12",)], "load_month string")
+    result = reconcile_frames(rows, rows, issues, gold, months)
+    leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert [leaves.apply(i).nodeName() for i in range(leaves.size())].count("InMemoryRelation") == 2
+    assert {(r.load_month, r.clean_rows, r.clean_value, r.ok) for r in result.collect()} == {
+        ("2025-12", 2, 5.0, True), (None, None, 5.0, True),
+    }
