@@ -55,6 +55,15 @@ def test_ranking_separates_held_out_texts(spark):
     assert kept.columns == docs.columns and 250 < kept.count() < 320
 
 
+def test_every_labelled_text_counts_once(spark):
+    docs = documents(spark, [prose(i, 5) for i in range(2500)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 1000 != 7).cast("int").alias("quality"))
+    rows = quality.compared_texts(docs, labels).groupBy("good").count().collect()
+    wanted = labels.where("doc_id is not null").groupBy("quality").count().collect()
+    assert {int(r.good): r["count"] for r in rows} == {r.quality: r["count"] for r in wanted}
+    assert len(rows) == 2
+
+
 def test_one_kind_of_label_rejects_nothing(spark):
     docs = documents(spark)
     ranker = quality.fit_ranker(docs, docs.select("doc_id", F.lit(1).alias("quality")))
