@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import frames
+from tallyline.operators.conform import stamp_rows
 from tallyline.plans import reporting, validation
 
 
@@ -109,3 +110,10 @@ def test_reconciliation_reads_clean_rows_once(spark):
     assert {(r.load_month, r.clean_rows, r.clean_value, r.ok) for r in result.collect()} == {
         ("2025-12", 2, 5.0, True), (None, None, 5.0, True),
     }
+
+
+def test_load_times_are_written_out_once_per_file(spark):
+    rows = spark.range(3).withColumnRenamed("id", "file_id")
+    loads = rows.selectExpr("file_id", "1L AS effective_run_id", "timestamp_seconds(file_id) AS requested_at")
+    plan = stamp_rows(rows, loads)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("date_format")

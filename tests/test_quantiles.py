@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyline.operators.quantiles import approx_quantiles, exact_quantiles
+from tallyline.operators.quantiles import approx_quantiles, exact_quantiles, value_bin
 
 
 def _frame(spark):
@@ -46,3 +46,21 @@ def test_approx_quantiles_within_rank_bound(spark):
             below = (vals < r[name]).sum()
             upto = (vals <= r[name]).sum()
             assert below - tol <= q * len(vals) <= upto + tol
+
+
+def test_bins_rise_with_the_values(spark):
+    inf = float("inf")
+    values = [-inf, -1e308, -500.0, -1.0, -1e-9, -0.0, 0.0, 1e-9, 0.5, 1.0, 99.0, 100.0, 1e6, 1e308, inf]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    bins = [r[0] for r in frame.orderBy("i").select(value_bin(frame.v)).collect()]
+    assert bins == sorted(bins) and bins[5] == bins[6] and len(set(bins)) >= 10
+
+
+def test_exact_quantiles_within_one_bin_and_at_the_ends(spark):
+    close = [1000.0 + i / 1000 for i in range(101)]
+    frame = spark.createDataFrame(
+        [("close", v) for v in close] + [("far", v) for v in (-1e300, -2.0, 0.0, 3.0, 1e300)], "g string, v double"
+    )
+    got = {r.g: r for r in exact_quantiles(frame, ["g"], "v", {"low": 0.0, "mid": 0.5, "q": 0.25, "top": 1.0}).collect()}
+    assert (got["close"].low, got["close"].mid, got["close"].q, got["close"].top) == (1000.0, 1000.05, 1000.025, 1000.1)
+    assert (got["far"].low, got["far"].q, got["far"].mid, got["far"].top) == (-1e300, -2.0, 0.0, 1e300)
