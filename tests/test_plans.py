@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import frames
 from tallyline.operators.conform import stamp_rows
+from tallyline.operators.reports import REPORT_COLUMNS, exception_report_rows
 from tallyline.plans import reporting, validation
 
 
@@ -117,3 +118,16 @@ def test_load_times_are_written_out_once_per_file(spark):
     loads = rows.selectExpr("file_id", "1L AS effective_run_id", "timestamp_seconds(file_id) AS requested_at")
     plan = stamp_rows(rows, loads)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("date_format")
+
+
+def test_numbering_report_rows_does_not_shuffle_them_again(spark):
+    log = spark.range(3).selectExpr("1 AS rule_no", "'2025-12' AS load_month", *[f"id AS {c}" for c in REPORT_COLUMNS])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were large
+    try:
+        rows = exception_report_rows(log)
+        assert "SortMergeJoin" not in plan_text(rows)
+        assert sorted(r.ord for r in rows.collect()) == [1, 2, 3]
+    finally:
+        spark.conf.set(threshold, before)
